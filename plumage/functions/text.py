@@ -44,16 +44,19 @@ def percent_text(n: Column | str, total: Column | str) -> Column:
 
 # Characters that force an ARFF cell into single quotes (besides empty, ``?`` and a leading ``@``).
 _ARFF_QUOTE_TRIGGER = r"[\s,{}'\"\\%]"
+# Characters escaped with a backslash inside a quoted ARFF cell, and the replacement.
+_ARFF_ESCAPE_CLASS = r"([\\'\"%])"
+_ARFF_ESCAPE_WITH = r"\\$1"
 # Escapes written inside a quoted ARFF cell, backslash first.
-_ARFF_ESCAPES = (("\\", "\\\\"), ("'", "\\'"), ('"', '\\"'), ("%", "\\%"),
+ARFF_ESCAPES = (("\\", "\\\\"), ("'", "\\'"), ('"', '\\"'), ("%", "\\%"),
                  ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r"))
 
 
 def arff_cell(value: Column | str) -> Column:
     """Text of one ARFF cell: ``?`` for null, quoted and escaped when needed."""
     v = _col(value)
-    escaped = v
-    for raw, esc in _ARFF_ESCAPES:
+    escaped = F.regexp_replace(v, _ARFF_ESCAPE_CLASS, _ARFF_ESCAPE_WITH)
+    for raw, esc in ARFF_ESCAPES[4:]:
         escaped = F.replace(escaped, F.lit(raw), F.lit(esc))
     needs_quotes = (v == "") | (v == "?") | v.startswith("@") | v.rlike(_ARFF_QUOTE_TRIGGER)
     return (F.when(v.isNull(), F.lit("?"))
@@ -73,8 +76,43 @@ def arff_unquote(token: Column | str) -> Column:
     pieces = F.split(inner, r"\\\\", -1)
 
     def undo(p: Column) -> Column:
-        for raw, esc in _ARFF_ESCAPES[1:]:
+        for raw, esc in ARFF_ESCAPES[1:]:
             p = F.replace(p, F.lit(esc), F.lit(raw))
         return p
 
     return F.array_join(F.transform(pieces, undo), "\\")
+
+
+def sql_plain_number_text(x: str) -> str:
+    """SQL text of ``plain_number_text``."""
+    return f"regexp_replace(CAST(CAST({x} AS DOUBLE) AS STRING), r'\\.0\\z', '')"
+
+
+def sql_arff_cell(v: str) -> str:
+    """SQL text of ``arff_cell`` for the SQL expression ``v``."""
+    escaped = f"regexp_replace({v}, {sql_lit(_ARFF_ESCAPE_CLASS)}, {sql_lit(_ARFF_ESCAPE_WITH)})"
+    for raw, esc in ARFF_ESCAPES[4:]:
+        escaped = f"replace({escaped}, {sql_lit(raw)}, {sql_lit(esc)})"
+    needs = (f"({v} = '' OR {v} = '?' OR startswith({v}, '@') OR "
+             f"{v} RLIKE {sql_lit(_ARFF_QUOTE_TRIGGER)})")
+    return (f"CASE WHEN {v} IS NULL THEN '?' WHEN {needs} THEN concat('\\'', {escaped}, '\\'') "
+            f"ELSE {v} END")
+
+
+def sql_lit(text: str) -> str:
+    """A SQL string literal with backslash escapes for any character."""
+    out = []
+    for ch in text:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif ch == "\n":
+            out.append("\\n")
+        elif ch == "\t":
+            out.append("\\t")
+        elif ch == "\r":
+            out.append("\\r")
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"

@@ -19,8 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumage.functions.cells import (has_lower_case, is_missing, is_non_numeric_cell,
-                                     lenient_int, trim_ctl)
+from plumage.functions.cells import (has_lower_case, quote_ident, sql_is_missing,
+                                     sql_lenient_int, sql_non_numeric, sql_present_value, sql_str,
+                                     sql_trim)
 from plumage.operators.ranking import number_within
 
 NOMINAL = "nominal"
@@ -60,17 +61,16 @@ def infer_kinds(df: DataFrame, columns: list[str] | None = None, by: str | None
     columns = list(columns if columns is not None else [c for c in df.columns if c != by])
     names = list(names if names is not None else columns)
     by_name = [lowercase_is_nominal and has_lower_case(n) for n in names]
-    aggs = [F.bool_or(is_non_numeric_cell(qcol(c))).alias(f"_f{i}")
+    aggs = [F.expr(f"bool_or({sql_non_numeric(quote_ident(c))}) AS _f{i}")
             for i, c in enumerate(columns) if not by_name[i]]
     if not aggs:
         aggs = [F.count(F.lit(1)).alias("_rows")]
     flags = df.groupBy(*([by] if by else [])).agg(*aggs)
-    cells = F.array(*[
-        F.struct(F.lit(i + 1).alias("pos"), F.lit(n).alias("name"),
-                 (F.lit(True) if by_name[i] else F.coalesce(F.col(f"_f{i}"), F.lit(False)))
-                 .alias("flag"))
-        for i, n in enumerate(names)])
-    out = flags.select(*([by] if by else []), F.inline(cells))
+    cells = ", ".join(
+        f"struct({i + 1} AS pos, {sql_str(n)} AS name, "
+        f"{'true' if by_name[i] else f'coalesce(_f{i}, false)'} AS flag)"
+        for i, n in enumerate(names))
+    out = flags.select(*([by] if by else []), F.expr(f"inline(array({cells}))"))
     return out.select(*([by] if by else []), "pos", "name",
                       F.when(F.col("flag"), F.lit(NOMINAL)).otherwise(F.lit(NUMERIC)).alias("kind"))
 
@@ -105,41 +105,49 @@ def force_nominal(kinds: DataFrame, positions: list[int]) -> DataFrame:
                         forced.alias("forced"))
 
 
+def typed_column_sql(kind: ColumnKind, column: str, force_nominal: bool = False) -> str:
+    """SQL text of ``typed_column``."""
+    value = sql_present_value(quote_ident(column))
+    if kind.nominal or force_nominal:
+        return value
+    return f"CAST({value} AS DOUBLE)"
+
+
+def typed_column(kind: ColumnKind, column: str, force_nominal: bool = False) -> Column:
+    """One typed cell: the double of the trimmed text, or the trimmed text; missing is null."""
+    value = sql_present_value(quote_ident(column))
+    if kind.nominal or force_nominal:
+        return F.expr(value)
+    return F.expr(f"CAST({value} AS DOUBLE)")
+
+
 def apply_kinds(df: DataFrame, kinds: list[ColumnKind], columns: list[str] | None = None,
-                nominal: tuple[int, ...] = ()) -> DataFrame:
+                nominal: tuple[int, ...] = (), keep: tuple[str, ...] = ()) -> DataFrame:
     """Type a text table by its kinds in one ``select``.
 
     Numeric columns become doubles of the trimmed cell, nominal columns keep
     the trimmed text; missing cells (null, empty, ``?``) become null.  Columns
-    whose position is in ``nominal`` stay text whatever their kind.
+    whose position is in ``nominal`` stay text whatever their kind; ``keep``
+    columns are carried unchanged.
     """
     columns = list(columns if columns is not None else [k.name for k in kinds])
-    out = []
-    for k, c in zip(kinds, columns):
-        cell = qcol(c)
-        t = trim_ctl(cell)
-        if k.nominal or k.pos in nominal:
-            typed = F.when(is_missing(cell), F.lit(None).cast("string")).otherwise(t)
-        else:
-            typed = F.when(is_missing(cell), F.lit(None).cast("double")).otherwise(t.cast("double"))
-        out.append(typed.alias(k.name))
-    return df.select(*out)
+    return df.select(*keep, *[typed_column(k, c, k.pos in nominal).alias(k.name)
+                              for k, c in zip(kinds, columns)])
 
 
 def nominal_values(df: DataFrame, kinds: list[ColumnKind], columns: list[str] | None = None,
                    by: str | None = None) -> DataFrame:
     """Distinct present trimmed values of every nominal column: ``[by,] pos, name, value``."""
     columns = list(columns if columns is not None else [k.name for k in kinds])
-    cells = [F.struct(F.lit(k.pos).alias("pos"), F.lit(k.name).alias("name"),
-                      F.when(is_missing(qcol(c)), F.lit(None).cast("string"))
-                      .otherwise(trim_ctl(qcol(c))).alias("value"))
+    cells = [f"struct({k.pos} AS pos, {sql_str(k.name)} AS name, "
+             f"{sql_present_value(quote_ident(c))} AS value)"
              for k, c in zip(kinds, columns) if k.nominal]
     keys = [by] if by else []
     if not cells:
         schema_cols = [F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("name"),
                        F.lit(None).cast("string").alias("value")]
         return df.select(*keys, *schema_cols).where(F.lit(False))
-    return (df.select(*keys, F.inline(F.array(*cells)))
+    return (df.select(*keys, F.expr(f"inline(array({', '.join(cells)}))"))
             .where(F.col("value").isNotNull())
             .distinct())
 
@@ -178,18 +186,17 @@ def approx_domain_sizes(df: DataFrame, kinds: list[ColumnKind], columns: list[st
                         rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of each nominal column's distinct present values.
 
-    One aggregation over the table with one sketch per column; no shuffle of
-    values.  ``rsd`` is the relative standard deviation of the estimate.
+    Cells go long as ``(column, value)`` and one sketch per column is
+    aggregated, partially in every task; only the sketches are shuffled, never
+    the values.  ``rsd`` is the relative standard deviation of the estimate.
     """
     columns = list(columns if columns is not None else [k.name for k in kinds])
     nominal = [(k, c) for k, c in zip(kinds, columns) if k.nominal]
-    aggs = [F.approx_count_distinct(F.when(~is_missing(qcol(c)), trim_ctl(qcol(c))), rsd)
-            .alias(f"_d{i}") for i, (_, c) in enumerate(nominal)]
-    one = df.agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(k.name).alias("name"),
-                               F.col(f"_d{i}").cast("double").alias("n_values_est"))
-                      for i, (k, _) in enumerate(nominal)])
-    return one.select(F.inline(cells))
+    cells = ", ".join(f"struct({sql_str(k.name)} AS name, {sql_present_value(quote_ident(c))} AS value)"
+                      for k, c in nominal)
+    return (df.select(F.expr(f"inline(array({cells}))"))
+            .groupBy("name")
+            .agg(F.approx_count_distinct("value", rsd).cast("double").alias("n_values_est")))
 
 
 # Classes of a count cell, in the order they are tested.
@@ -208,14 +215,13 @@ def cell_profile(df: DataFrame, columns: list[str]) -> DataFrame:
     """
     codes = []
     for i, c in enumerate(columns):
-        cell = qcol(c)
-        v = lenient_int(cell)
-        cls = (F.when(is_missing(cell), 0).when(cell == "X", 1).when(v < 0, 2)
-               .when(v == 0, 3).when(v > 0, 4).otherwise(5))
-        codes.append(F.lit(i) * 8 + cls)
-    counted = (df.select(F.explode(F.array(*codes)).alias("_k"))
+        cell = quote_ident(c)
+        v = sql_lenient_int(cell)
+        codes.append(f"{i * 8} + CASE WHEN {sql_is_missing(cell)} THEN 0 WHEN {cell} = 'X' THEN 1 "
+                     f"WHEN {v} < 0 THEN 2 WHEN {v} = 0 THEN 3 WHEN {v} > 0 THEN 4 ELSE 5 END")
+    counted = (df.select(F.expr(f"explode(array({', '.join(codes)})) AS _k"))
                .groupBy("_k").agg(F.count(F.lit(1)).alias("_n")))
-    names = F.array(*[F.lit(c) for c in columns])
+    names = F.expr(f"array({', '.join(sql_str(c) for c in columns)})")
     per_col = counted.groupBy((F.col("_k") / 8).cast("int").alias("_i")).agg(
         *[F.sum(F.when(F.col("_k") % 8 == j, F.col("_n")).otherwise(0)).cast("long")
           .alias(f"n_{name}") for j, name in enumerate(PROFILE_CLASSES)])

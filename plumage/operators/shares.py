@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumage.functions.cells import lenient_count, trimmed_group
+from plumage.functions.cells import quote_ident, sql_lenient_count, sql_str, trimmed_group
 from plumage.functions.text import percent_text
 from plumage.operators.ranking import number_within
 
@@ -43,7 +43,8 @@ def melt_counts(df: DataFrame, group: Column | str, measures: list[str],
     """
     measures = check_measures(df, measures)
     counts = df.select(*id_cols, _as_col(group).alias("grp"),
-                       *[lenient_count(F.col(m)).alias(m) for m in measures])
+                       *[F.expr(f"{sql_lenient_count(quote_ident(m))} AS {quote_ident(m)}")
+                         for m in measures])
     long = counts.unpivot([*id_cols, "grp"], measures, "measure", "n")
     return long.where(F.col("n") >= 0).select(*id_cols, "measure", "grp", F.col("n").cast("int"))
 
@@ -55,19 +56,27 @@ def group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> Dat
     negative; its ``n`` may be 0.  Columns: ``measure, grp, n`` (bigint).
     """
     measures = check_measures(df, measures)
-    aggs = []
-    for i, m in enumerate(measures):
-        c = lenient_count(F.col(m))
-        aggs.append(F.sum(F.when(c >= 0, c)).cast("long").alias(f"_n{i}"))
-        aggs.append(F.count(F.when(c >= 0, F.lit(1))).alias(f"_k{i}"))
-    wide = df.groupBy(_as_col(group).alias("grp")).agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"_n{i}").alias("n"),
-                               F.col(f"_k{i}").alias("k")) for i, m in enumerate(measures)])
-    return (wide.select("grp", F.inline(cells))
+    wide = df.groupBy(_as_col(group).alias("grp")).agg(*_nonnegative_sums(measures))
+    return (wide.select("grp", F.expr(f"inline(array({_measure_cells(measures, 'n', 'k')}))"))
             .where(F.col("k") > 0)
             .select("measure", "grp", "n"))
 
 
+def _nonnegative_sums(measures: list[str]) -> list[Column]:
+    """Per measure: the sum of non-negative lenient counts and how many there are."""
+    aggs = []
+    for i, m in enumerate(measures):
+        c = sql_lenient_count(quote_ident(m))
+        aggs.append(F.expr(f"CAST(sum(CASE WHEN {c} >= 0 THEN {c} END) AS BIGINT) AS _n{i}"))
+        aggs.append(F.expr(f"count(CASE WHEN {c} >= 0 THEN 1 END) AS _k{i}"))
+    return aggs
+
+
+def _measure_cells(measures: list[str], sum_name: str, count_name: str) -> str:
+    return ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS {sum_name}, _k{i} AS {count_name})"
+                     for i, m in enumerate(measures))
+
+
 def measure_totals(counts: DataFrame) -> DataFrame:
     """Per-measure total of a ``(measure, grp, n)`` table: one row per measure."""
     return counts.groupBy("measure").agg(F.sum("n").cast("long").alias("total"))
@@ -98,15 +107,9 @@ def group_subtotals(counts: DataFrame) -> DataFrame:
 def species_totals(df: DataFrame, measures: list[str]) -> DataFrame:
     """Per measure: sum of non-negative counts and the number of rows that have one."""
     measures = check_measures(df, measures)
-    aggs = []
-    for i, m in enumerate(measures):
-        c = lenient_count(F.col(m))
-        aggs.append(F.sum(F.when(c >= 0, c)).cast("long").alias(f"_n{i}"))
-        aggs.append(F.count(F.when(c >= 0, F.lit(1))).alias(f"_k{i}"))
-    one = df.agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"_n{i}").alias("total"),
-                               F.col(f"_k{i}").alias("n_rows")) for i, m in enumerate(measures)])
-    return one.select(F.inline(cells)).where(F.col("n_rows") > 0)
+    one = df.agg(*_nonnegative_sums(measures))
+    return (one.select(F.expr(f"inline(array({_measure_cells(measures, 'total', 'n_rows')}))"))
+            .where(F.col("n_rows") > 0))
 
 
 def with_percent_text(shares: DataFrame) -> DataFrame:

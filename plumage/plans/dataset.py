@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.functions.cells import field, split_fields
+from plumage.functions.cells import quote_ident, split_fields
 from plumage.operators.validation import filter_field_count
 from plumage.sources import sidefiles
 
@@ -97,8 +97,8 @@ class ChecklistDataset:
     def wide_from_lines(self, lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Split lines into one untrimmed text column per header name (absent cells null)."""
         fields = lines.select(*keep, split_fields("line").alias("_f"))
-        return fields.select(*keep, *[field(F.col("_f"), i + 1).alias(n)
-                                      for i, n in enumerate(self.header)])
+        return fields.selectExpr(*[quote_ident(k) for k in keep],
+                                 *[f"get(_f, {i}) AS {quote_ident(n)}" for i, n in enumerate(self.header)])
 
     def observation_columns(self) -> list[str]:
         """Columns of the wide table, without the load time."""
