@@ -74,18 +74,28 @@ class ChecklistDataset:
     def votes(self) -> DataFrame:
         return self.table("vote_lines")
 
+    @cached_property
+    def side_lines(self) -> dict[str, str]:
+        """All one-line side files, read once (the table holds a few schema-sized lines)."""
+        rows = self.spark.read.parquet(f"{self.folder}/side_files.parquet").collect()
+        return {r["file_name"]: r["line"] or "" for r in rows}
+
+    def side_line(self, name: str) -> str:
+        if name not in self.side_lines:
+            raise ValueError(f"side file {name!r} is missing")
+        return self.side_lines[name]
+
     @cached_property
     def header(self) -> list[str]:
-        return sidefiles.parse_header(sidefiles.side_line(self.side, sidefiles.HEADER_FILE))
+        return sidefiles.parse_header(self.side_line(sidefiles.HEADER_FILE))
 
     @cached_property
     def measures(self) -> list[str]:
-        line = sidefiles.side_line(self.side, sidefiles.SPECIES_FILE)
-        return sidefiles.parse_measures(line, self.header)
+        return sidefiles.parse_measures(self.side_line(sidefiles.SPECIES_FILE), self.header)
 
     @cached_property
     def forced_positions(self) -> list[int]:
-        return sidefiles.parse_positions(sidefiles.side_line(self.side, sidefiles.NOMINAL_FILE))
+        return sidefiles.parse_positions(self.side_line(sidefiles.NOMINAL_FILE))
 
     def raw_lines(self) -> DataFrame:
         """Lines of the headerless files (under ``raw/``)."""

@@ -59,8 +59,9 @@ def test_unknown_or_repeated_measures(spark):
 def test_subtotals_keep_null_group_apart(spark):
     df = spark.createDataFrame([("a", None, "2"), ("a", "", "3"), ("b", "x", "1")], "k string, g string, m string")
     out = shares.group_subtotals(shares.group_counts(df, trimmed_group(F.col("g")), ["m"])).collect()
-    got = sorted((r.grp, r.is_total, r.n) for r in out)
-    assert got == sorted([(None, False, 5), ("x", False, 1), (None, True, 6)])
+    key = lambda t: (t[0] or "", t[1], t[2])
+    got = sorted(((r.grp, r.is_total, r.n) for r in out), key=key)
+    assert got == sorted([(None, False, 5), ("x", False, 1), (None, True, 6)], key=key)
 
 
 def test_plans_have_no_python_udfs(spark, small_dir):
