@@ -166,31 +166,32 @@ def read_arff(lines: DataFrame, header: ArffHeader, keep: tuple[str, ...] = ())
 
     ``lines`` needs a ``line`` column; ``keep`` lists other columns to carry.
     A line whose cell count differs from the header, or that holds an
-    undeclared nominal value, fails the job.  Per-attribute expressions are
-    built as SQL text, and declared value lists become hash-set lookups.
+    undeclared nominal value, fails the job.  The checks live inside the
+    column expressions (the converted cells, and each nominal column), so a
+    filter pushed below the conversion can never repeat it per reference.
+    Declared value lists become hash-set lookups.
     """
     from plumage.functions.cells import quote_ident, sql_str
 
     attrs = header.attributes
     keep_sql = [quote_ident(k) for k in keep]
     tok = data_lines(lines).select(*keep, "line", cells("line").alias("_c"))
-    vals = tok.selectExpr(*keep_sql, "line", "size(_c) AS _n",
-                          f"transform(_c, x -> {sql_cell_value('x')}) AS _vs")
-    vals = vals.selectExpr(*keep_sql, "line", "_n",
-                           *[f"get(_vs, {i}) AS _v{i}" for i in range(len(attrs))])
-    problems = [f"CASE WHEN _n <> {len(attrs)} THEN "
-                f"concat({sql_str(f'ARFF row does not have {len(attrs)} cells: ')}, line) END"]
+    wrong_width = sql_str(f"ARFF row does not have {len(attrs)} cells: ")
+    vals = tok.selectExpr(
+        *keep_sql,
+        f"CASE WHEN size(_c) <> {len(attrs)} THEN raise_error(concat({wrong_width}, line)) "
+        f"ELSE transform(_c, x -> {sql_cell_value('x')}) END AS _vs")
+    typed = []
     for i, a in enumerate(attrs):
+        v = f"get(_vs, {i})"
         if a.nominal:
-            declared = f"_v{i} IN ({_in_list(a.values)})" if a.values else "false"
-            problems.append(f"CASE WHEN _v{i} IS NOT NULL AND NOT ({declared}) THEN "
-                            f"concat({sql_str(f'undeclared value of {a.name}: ')}, _v{i}) END")
-    problem = f"coalesce({', '.join(problems)})"
-    checked = vals.where(F.expr(f"CASE WHEN {problem} IS NOT NULL THEN raise_error({problem}) "
-                                f"ELSE true END"))
-    typed = [f"_v{i} AS {quote_ident(a.name)}" if a.nominal
-             else f"CAST(_v{i} AS DOUBLE) AS {quote_ident(a.name)}" for i, a in enumerate(attrs)]
-    return checked.selectExpr(*keep_sql, *typed)
+            declared = f"{v} IN ({_in_list(a.values)})" if a.values else "false"
+            message = sql_str(f"undeclared value of {a.name}: ")
+            typed.append(f"CASE WHEN {v} IS NOT NULL AND NOT ({declared}) "
+                         f"THEN raise_error(concat({message}, {v})) ELSE {v} END AS {quote_ident(a.name)}")
+        else:
+            typed.append(f"CAST({v} AS DOUBLE) AS {quote_ident(a.name)}")
+    return vals.selectExpr(*keep_sql, *typed)
 
 
 def read_arff_files(spark: SparkSession, header_path: str, data_path: str) -> DataFrame:
