@@ -56,19 +56,22 @@ def group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> Dat
     negative; its ``n`` may be 0.  Columns: ``measure, grp, n`` (bigint).
     """
     measures = check_measures(df, measures)
-    wide = df.groupBy(_as_col(group).alias("grp")).agg(*_nonnegative_sums(measures))
-    return (wide.select("grp", F.expr(f"inline(array({_measure_cells(measures, 'n', 'k')}))"))
-            .where(F.col("k") > 0)
+    # A sum over no non-negative count is null, so a null sum means "no row for this group".
+    wide = df.groupBy(_as_col(group).alias("grp")).agg(*_nonnegative_sums(measures, counts=False))
+    cells = ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS n)" for i, m in enumerate(measures))
+    return (wide.select("grp", F.expr(f"inline(array({cells}))"))
+            .where(F.col("n").isNotNull())
             .select("measure", "grp", "n"))
 
 
-def _nonnegative_sums(measures: list[str]) -> list[Column]:
-    """Per measure: the sum of non-negative lenient counts and how many there are."""
+def _nonnegative_sums(measures: list[str], counts: bool = True) -> list[Column]:
+    """Per measure: the sum of non-negative lenient counts (and, with ``counts``, how many there are)."""
     aggs = []
     for i, m in enumerate(measures):
         c = sql_lenient_count(quote_ident(m))
         aggs.append(F.expr(f"CAST(sum(CASE WHEN {c} >= 0 THEN {c} END) AS BIGINT) AS _n{i}"))
-        aggs.append(F.expr(f"count(CASE WHEN {c} >= 0 THEN 1 END) AS _k{i}"))
+        if counts:
+            aggs.append(F.expr(f"count(CASE WHEN {c} >= 0 THEN 1 END) AS _k{i}"))
     return aggs
 
 

@@ -40,13 +40,11 @@ def species_state_shares_stream(spark: SparkSession, folder: str, out: str, chec
     for i, m in enumerate(measures):
         c = sql_lenient_count(quote_ident(m))
         aggs.append(F.expr(f"CAST(sum(CASE WHEN {c} >= 0 THEN {c} END) AS BIGINT) AS _n{i}"))
-        aggs.append(F.expr(f"count(CASE WHEN {c} >= 0 THEN 1 END) AS _k{i}"))
     per_group = rows.groupBy(shares.state_group().alias("grp")).agg(*aggs)
     run_updates(per_group, out, checkpoint)
     state = latest_state(spark, out, ["grp"])
-    cells = ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS n, _k{i} AS k)"
-                      for i, m in enumerate(measures))
-    counts = (state.select("grp", F.expr(f"inline(array({cells}))")).where(F.col("k") > 0)
+    cells = ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS n)" for i, m in enumerate(measures))
+    counts = (state.select("grp", F.expr(f"inline(array({cells}))")).where(F.col("n").isNotNull())
               .select("measure", "grp", "n"))
     return shares.share_of_total(counts)
 
