@@ -60,8 +60,10 @@ def share_report_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The state share report as numbered text lines, also written as one ordered text file."""
     report = shares.report_lines(species_state_shares(spark, folder))
     out = scratch_path(spark, "share-report")
-    line_source.write_lines(report, out, single_file=True, order_by="line_no")
-    return report
+    report.write.parquet(out + "/rows")
+    saved = spark.read.parquet(out + "/rows")
+    line_source.write_lines(saved, out + "/report", single_file=True, order_by="line_no")
+    return saved
 
 
 def _shares_from_lines(ds: ChecklistDataset, lines: DataFrame) -> DataFrame:

@@ -168,7 +168,11 @@ def forest_from_bags(spark: SparkSession, folder: str) -> DataFrame:
     enc = enc.checkpoint()
     train = enc.where(~F.col("is_test"))
     bags = sampling.sample_bags(train, ID, N_TREES, BAG_RATE)
-    drawn = sampling.bootstrap(bags, [ID, "file_name", "line_no"]).checkpoint()
+    # Draws are written once, one folder per tree, so each fit reads only its own bag.
+    out = scratch_path(spark, "bootstrap-draws")
+    sampling.bootstrap(bags, [ID, "file_name", "line_no"]).select("tree_id", "label", "features") \
+        .write.partitionBy("tree_id").parquet(out)
+    drawn = spark.read.parquet(out)
     sizes = {r[0]: r[1] for r in drawn.groupBy("tree_id").count().collect()}
     trees = []
     for t in range(N_TREES):
