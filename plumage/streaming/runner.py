@@ -32,10 +32,9 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    """True when the path names one file rather than a folder of files."""
+    files = spark.read.parquet(path).inputFiles()
+    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
 def run_updates(stream: DataFrame, out: str, checkpoint: str, name: str | None = None,
