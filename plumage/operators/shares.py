@@ -132,6 +132,22 @@ def report_lines(shares: DataFrame) -> DataFrame:
     return numbered.select("line_no", "line")
 
 
+def latest_revisions(df: DataFrame, id_col: str, time_col: str) -> DataFrame:
+    """One row per id: its latest revision by ``time_col``; re-sent copies collapse to one.
+
+    Rows of one id loaded at the same time are ordered by their remaining
+    columns in table order (nulls first, text by UTF-8 bytes), and the
+    largest wins, so the choice never depends on file order.  The pick is a
+    ``max`` over a struct, aggregated partially in every task: an id with
+    very many copies costs no more than any other.
+    """
+    rest = [c for c in df.columns if c not in (id_col, time_col)]
+    picked = df.groupBy(id_col).agg(
+        F.max(F.struct(F.col(time_col), *[F.col(quote_ident(c)) for c in rest])).alias("_latest"))
+    return picked.select(id_col, *[F.col("_latest")[c].alias(c) for c in [time_col, *rest]]).select(
+        *df.columns)
+
+
 def state_group(col_name: str = "STATE_PROVINCE") -> Column:
     """The usual group key: the column trimmed, empty as null, case kept."""
     return trimmed_group(F.col(col_name))

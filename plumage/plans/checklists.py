@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plumage.functions.cells import split_fields, trimmed_group
 from plumage.operators import schema, shares, validation
-from plumage.plans.dataset import ID_COLUMN, ChecklistDataset
+from plumage.plans.dataset import ID_COLUMN, LOAD_TIME_COLUMN, ChecklistDataset
 from plumage.session import scratch_path
 from plumage.sources import lines as line_source
 from plumage.sources import sidefiles
@@ -26,6 +26,17 @@ def species_state_shares(spark: SparkSession, folder: str) -> DataFrame:
     return shares.relative_counts(ds.rows, shares.state_group(), ds.measures)
 
 
+def latest_revision_state_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The state share report counting each checklist once, in its latest revision.
+
+    Re-sent copies and earlier revisions of a checklist (same id, earlier
+    load time) are left out, so a corrected count replaces the first one.
+    """
+    ds = ChecklistDataset(spark, folder)
+    latest = shares.latest_revisions(ds.rows, ID_COLUMN, LOAD_TIME_COLUMN)
+    return shares.relative_counts(latest, shares.state_group(), ds.measures)
+
+
 def species_state_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of lenient species counts per state (negative counts skipped)."""
     ds = ChecklistDataset(spark, folder)

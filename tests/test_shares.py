@@ -70,3 +70,19 @@ def test_plans_have_no_python_udfs(spark, small_dir):
                 checklists.validation_line_counts, conversion.nominal_value_domains):
         plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_latest_revisions_match_brute_force(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/checklist_rows.parquet")
+    cols = rows.columns
+    rest = [c for c in cols if c not in ("SAMPLING_EVENT_ID", "loaded_at")]
+    got = {tuple(r) for r in shares.latest_revisions(rows, "SAMPLING_EVENT_ID", "loaded_at").collect()}
+    rank = lambda v: (0, "") if v is None else (1, v)
+    best = {}
+    for r in rows.collect():
+        key = (r["loaded_at"], tuple(rank(r[c]) for c in rest))
+        held = best.get(r["SAMPLING_EVENT_ID"])
+        if held is None or key > held[0]:
+            best[r["SAMPLING_EVENT_ID"]] = (key, tuple(r))
+    assert got == {row for _, row in best.values()}
+    assert len(got) == rows.select("SAMPLING_EVENT_ID").distinct().count()
