@@ -33,7 +33,10 @@ def latest_revision_state_shares(spark: SparkSession, folder: str) -> DataFrame:
     load time) are left out, so a corrected count replaces the first one.
     """
     ds = ChecklistDataset(spark, folder)
-    latest = shares.latest_revisions(ds.rows, ID_COLUMN, LOAD_TIME_COLUMN)
+    # Only the group and the measures reach the report, so only they break ties between
+    # revisions loaded at the same time, and only they cross the shuffle.
+    needed = ds.rows.select(ID_COLUMN, LOAD_TIME_COLUMN, "STATE_PROVINCE", *ds.measures)
+    latest = shares.latest_revisions(needed, ID_COLUMN, LOAD_TIME_COLUMN)
     return shares.relative_counts(latest, shares.state_group(), ds.measures)
 
 
