@@ -49,13 +49,33 @@ def melt_counts(df: DataFrame, group: Column | str, measures: list[str],
     return long.where(F.col("n") >= 0).select(*id_cols, "measure", "grp", F.col("n").cast("int"))
 
 
-def group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:
+# Above this many measures one aggregate per measure outgrows generated code, so counts go long.
+WIDE_AGGREGATE_LIMIT = 100
+
+
+def _long_group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:
+    """``group_counts`` for very wide tables: one narrow (group, measure) aggregation."""
+    cells = ", ".join(f"struct({i} AS _m, {sql_lenient_count(quote_ident(m))} AS _c)"
+                      for i, m in enumerate(measures))
+    names = ", ".join(sql_str(m) for m in measures)
+    return (df.select(_as_col(group).alias("grp"), F.expr(f"inline(array({cells}))"))
+            .where(F.col("_c") >= 0)
+            .groupBy("grp", "_m").agg(F.sum("_c").cast("long").alias("n"))
+            .select(F.expr(f"element_at(array({names}), _m + 1)").alias("measure"), "grp", "n"))
+
+
+def group_counts(df: DataFrame, group: Column | str, measures: list[str],
+                 wide_limit: int = WIDE_AGGREGATE_LIMIT) -> DataFrame:
     """Sum of non-negative lenient counts per (measure, grp).
 
     A (measure, grp) row exists when at least one of its counts is not
     negative; its ``n`` may be 0.  Columns: ``measure, grp, n`` (bigint).
+    Up to ``wide_limit`` measures are summed side by side in one aggregation;
+    wider tables go long first, into one narrow (group, measure) aggregation.
     """
     measures = check_measures(df, measures)
+    if len(measures) > wide_limit:
+        return _long_group_counts(df, group, measures)
     # A sum over no non-negative count is null, so a null sum means "no row for this group".
     wide = df.groupBy(_as_col(group).alias("grp")).agg(*_nonnegative_sums(measures, counts=False))
     cells = ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS n)" for i, m in enumerate(measures))

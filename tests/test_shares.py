@@ -86,3 +86,24 @@ def test_latest_revisions_match_brute_force(spark, odd_dir):
             best[r["SAMPLING_EVENT_ID"]] = (key, tuple(r))
     assert got == {row for _, row in best.values()}
     assert len(got) == rows.select("SAMPLING_EVENT_ID").distinct().count()
+
+
+def test_long_and_wide_aggregation_agree(spark, odd_dir):
+    from plumage.operators import schema
+    from plumage.plans.dataset import ChecklistDataset
+    ds = ChecklistDataset(spark, odd_dir)
+    grp = trimmed_group(F.col("STATE_PROVINCE"))
+    wide = shares.group_counts(ds.rows, grp, ds.measures, wide_limit=1000)
+    long = shares.group_counts(ds.rows, grp, ds.measures, wide_limit=0)
+    assert sorted(map(tuple, wide.collect()), key=str) == sorted(map(tuple, long.collect()), key=str)
+    cols = ds.observation_columns()
+    k_wide = schema.infer_kinds(ds.rows, columns=cols, wide_limit=1000)
+    k_long = schema.infer_kinds(ds.rows, columns=cols, wide_limit=0)
+    assert sorted(map(tuple, k_wide.collect())) == sorted(map(tuple, k_long.collect()))
+    lines = ds.wide_from_lines(ds.valid_raw_lines(), keep=("file_name",))
+    b_wide = schema.infer_kinds(lines, columns=ds.header, by="file_name", wide_limit=1000)
+    b_long = schema.infer_kinds(lines, columns=ds.header, by="file_name", wide_limit=0)
+    assert sorted(map(tuple, b_wide.collect())) == sorted(map(tuple, b_long.collect()))
+    empty = schema.infer_kinds(ds.rows.limit(0), columns=cols, wide_limit=0)
+    assert {r.name: r.kind for r in empty.collect()} == \
+        {c: ("nominal" if c != c.upper() else "numeric") for c in cols}
