@@ -130,6 +130,12 @@ def group_subtotals(counts: DataFrame) -> DataFrame:
 def species_totals(df: DataFrame, measures: list[str]) -> DataFrame:
     """Per measure: sum of non-negative counts and the number of rows that have one."""
     measures = check_measures(df, measures)
+    if 2 * len(measures) > WIDE_AGGREGATE_LIMIT:
+        cells = ", ".join(f"struct({sql_str(m)} AS measure, {sql_lenient_count(quote_ident(m))} AS _c)"
+                          for m in measures)
+        return (df.select(F.expr(f"inline(array({cells}))")).where(F.col("_c") >= 0)
+                .groupBy("measure").agg(F.sum("_c").cast("long").alias("total"),
+                                        F.count(F.lit(1)).alias("n_rows")))
     one = df.agg(*_nonnegative_sums(measures))
     return (one.select(F.expr(f"inline(array({_measure_cells(measures, 'total', 'n_rows')}))"))
             .where(F.col("n_rows") > 0))

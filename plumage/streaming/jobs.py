@@ -36,6 +36,10 @@ def species_state_shares_stream(spark: SparkSession, folder: str, out: str, chec
     ds = ChecklistDataset(spark, folder)
     measures = ds.measures
     rows = stream_table(spark, f"{ds.folder}/checklist_rows.parquet", max_files_per_trigger)
+    if len(measures) > shares.WIDE_AGGREGATE_LIMIT:
+        # Very wide: the state is one row per (group, measure) instead of one wide row per group.
+        run_updates(shares.group_counts(rows, shares.state_group(), measures), out, checkpoint)
+        return shares.share_of_total(latest_state(spark, out, ["measure", "grp"]))
     aggs = []
     for i, m in enumerate(measures):
         c = sql_lenient_count(quote_ident(m))
