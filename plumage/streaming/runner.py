@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -67,8 +67,12 @@ def run_append(stream: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def latest_state(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """For each key, its row from the latest epoch that wrote it."""
+    """For each key, its row from the latest epoch that wrote it.
+
+    A ``max_by`` over the epoch, aggregated partially in every task: no sort,
+    and a key updated in many epochs costs no more than one updated once.
+    """
     rows = spark.read.parquet(out)
-    latest = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return (rows.withColumn("_r", F.row_number().over(latest)).where(F.col("_r") == 1)
-            .drop("_r", "epoch"))
+    values = [c for c in rows.columns if c not in keys and c != "epoch"]
+    picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_latest"))
+    return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
