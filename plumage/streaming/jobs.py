@@ -10,6 +10,9 @@ never by the number of rows.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +25,8 @@ from plumage.plans.dataset import LOAD_TIME_COLUMN, RAW_PREFIX, ChecklistDataset
 from plumage.session import scratch_path
 from plumage.sources import arff
 from plumage.sources import votes as vote_files
-from plumage.streaming.runner import latest_state, run_append, run_batches, run_updates, stream_table
+from plumage.streaming.runner import (latest_state, one_run_per_epoch, run_append, run_batches,
+                                      run_updates, stream_table)
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -167,11 +171,13 @@ def arff_append_stream(spark: SparkSession, folder: str, out: str, checkpoint: s
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Append ARFF data lines for arriving raw lines; issue a new header when kinds or values grow.
 
-    Kinds and value sets are kept as small tables under ``out/state``; each
-    micro-batch merges its own into them.  A new header version is written
-    under ``out/header/epoch=N`` whenever they change, and the batch's data
-    lines go to ``out/data/epoch=N``, rendered with the kinds known after the
-    batch.  Returns the written lines with their section and epoch.
+    Kinds and value sets are kept as small versioned tables under
+    ``out/state`` (one version per epoch); each micro-batch merges its own
+    into the previous version.  A new header is written under
+    ``out/header/epoch=N`` whenever they change, and the batch's data lines go
+    to ``out/data/epoch=N``, rendered with the kinds known after the batch.
+    Nothing is overwritten: every start of the query writes under its own
+    run folder.  Returns the written lines with their section and epoch.
     """
     ds = ChecklistDataset(spark, folder)
     header = ds.header
@@ -179,47 +185,51 @@ def arff_append_stream(spark: SparkSession, folder: str, out: str, checkpoint: s
     valid = lines.where(F.col("file_name").startswith(RAW_PREFIX) &
                         (field_count("line") == len(header)))
 
+    run = uuid.uuid4().hex[:12]
+
+    def previous(session: SparkSession, name: str, epoch: int) -> DataFrame | None:
+        """The state table ``name`` as of the latest epoch before ``epoch``, if any."""
+        try:
+            versions = one_run_per_epoch(session.read.parquet(f"{out}/state/{name}"))
+        except AnalysisException:
+            return None
+        last = versions.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
+        if last is None:
+            return None
+        return versions.where(F.col("epoch") == last).drop("epoch")
+
     def handle(batch: DataFrame, epoch: int) -> None:
         session = batch.sparkSession
         wide = ds.wide_from_lines(batch).persist()
         kinds_now = schema.infer_kinds(wide, columns=header)
-        try:
-            previous = session.read.parquet(f"{out}/state/kinds")
-            kinds_now = schema.merge_kinds(previous, kinds_now).drop("nominal_files")
-        except Exception:
-            previous = None
+        old_kinds = previous(session, "kinds", epoch)
+        if old_kinds is not None:
+            kinds_now = schema.merge_kinds(old_kinds, kinds_now).drop("nominal_files")
         kinds = schema.collect_kinds(kinds_now)
         values = schema.nominal_values(wide, kinds, header)
-        try:
-            values = values.unionByName(session.read.parquet(f"{out}/state/values")).distinct()
-        except Exception:
-            pass
-        values = values.persist()
-        old_sizes = {}
-        if previous is not None:
-            old_sizes = {r["pos"]: r["n"] for r in session.read.parquet(f"{out}/state/values")
-                         .groupBy("pos").agg(F.count(F.lit(1)).alias("n")).collect()}
-        new_sizes = {r["pos"]: r["n"] for r in values.groupBy("pos").agg(F.count(F.lit(1)).alias("n")).collect()}
-        grown = previous is None or old_sizes != new_sizes or \
-            [k.kind for k in kinds] != [k.kind for k in schema.collect_kinds(previous)]
-        kinds_now.write.mode("overwrite").parquet(f"{out}/state/kinds-next")
-        values.write.mode("overwrite").parquet(f"{out}/state/values-next")
-        session.read.parquet(f"{out}/state/kinds-next").write.mode("overwrite").parquet(f"{out}/state/kinds")
-        session.read.parquet(f"{out}/state/values-next").write.mode("overwrite").parquet(f"{out}/state/values")
+        old_values = previous(session, "values", epoch)
+        if old_values is not None:
+            values = values.unionByName(old_values).distinct()
+        version = f"epoch={epoch}/run={run}"
+        kinds_now.write.mode("error").parquet(f"{out}/state/kinds/{version}")
+        values.write.mode("error").parquet(f"{out}/state/values/{version}")
+        values = session.read.parquet(f"{out}/state/values/{version}")
+        sizes = lambda df: {r["pos"]: r["n"] for r in
+                            df.groupBy("pos").agg(F.count(F.lit(1)).alias("n")).collect()}
+        grown = (old_kinds is None or sizes(old_values) != sizes(values) or
+                 [k.kind for k in kinds] != [k.kind for k in schema.collect_kinds(old_kinds)])
         if grown:
-            domains = schema.with_codes(session.read.parquet(f"{out}/state/values"))
-            arff.header_lines(session, kinds, domains, "observations") \
-                .write.mode("overwrite").parquet(f"{out}/header/epoch={epoch}")
+            arff.header_lines(session, kinds, schema.with_codes(values), "observations") \
+                .write.mode("error").parquet(f"{out}/header/{version}")
         wide.select(arff.data_line(kinds, header).alias("line")) \
-            .write.mode("overwrite").parquet(f"{out}/data/epoch={epoch}")
-        values.unpersist()
+            .write.mode("error").parquet(f"{out}/data/{version}")
         wide.unpersist()
 
     run_batches(valid, handle, checkpoint)
-    data = spark.read.parquet(f"{out}/data").select(F.lit("data").alias("section"), "epoch",
-                                                     F.lit(None).cast("int").alias("line_no"), "line")
-    head = spark.read.parquet(f"{out}/header").select(F.lit("header").alias("section"), "epoch",
-                                                       "line_no", "line")
+    data = one_run_per_epoch(spark.read.parquet(f"{out}/data")).select(
+        F.lit("data").alias("section"), "epoch", F.lit(None).cast("int").alias("line_no"), "line")
+    head = one_run_per_epoch(spark.read.parquet(f"{out}/header")).select(
+        F.lit("header").alias("section"), "epoch", "line_no", "line")
     return head.unionByName(data)
 
 

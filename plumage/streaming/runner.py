@@ -1,15 +1,18 @@
 """Run a streaming aggregation to a folder of per-epoch results, and read its final state.
 
 A stateful query runs in ``update`` mode and every micro-batch writes the
-rows it changed to ``out/epoch=N`` (overwriting, so a batch replayed after a
-restart writes the same folder again).  With the checkpoint this gives
-exactly-once results: a stopped query restarted on the same checkpoint
-resumes at the first unfinished batch.  The current state is, for each key,
-its row from the latest epoch that touched it.
+rows it changed to ``out/epoch=N/run=R``, where ``R`` names this start of
+the query.  Nothing is ever overwritten or deleted: a batch replayed after a
+restart writes the same rows again under its own run, and readers take one
+committed run per epoch.  With the checkpoint this gives exactly-once
+results: a stopped query restarted on the same checkpoint resumes at the
+first unfinished batch.  The current state is, for each key, its row from
+the latest epoch that touched it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,8 +43,10 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def run_updates(stream: DataFrame, out: str, checkpoint: str, name: str | None = None,
                 until_done: bool = True) -> None:
     """Run a stateful stream in update mode, writing each batch's changed rows per epoch."""
+    run = uuid.uuid4().hex[:12]
+
     def write(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
+        batch.write.mode("error").parquet(f"{out}/epoch={epoch}/run={run}")
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -66,13 +71,19 @@ def run_append(stream: DataFrame, out: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
+def one_run_per_epoch(rows: DataFrame) -> DataFrame:
+    """Keep, for every epoch, the rows of one run (replays of an epoch write equal rows)."""
+    chosen = rows.groupBy("epoch").agg(F.max("run").alias("run"))
+    return rows.join(F.broadcast(chosen), ["epoch", "run"]).drop("run")
+
+
 def latest_state(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """For each key, its row from the latest epoch that wrote it.
 
     A ``max_by`` over the epoch, aggregated partially in every task: no sort,
     and a key updated in many epochs costs no more than one updated once.
     """
-    rows = spark.read.parquet(out)
+    rows = one_run_per_epoch(spark.read.parquet(out))
     values = [c for c in rows.columns if c not in keys and c != "epoch"]
     picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_latest"))
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])

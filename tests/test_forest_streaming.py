@@ -47,3 +47,19 @@ def test_streaming_shares_resume_equals_batch(spark, small_dir):
     key = lambda r: (r.measure, r.grp or "")
     assert sorted(map(tuple, resumed.collect()), key=lambda t: (t[0], t[1] or "")) == \
         sorted(map(tuple, batch.collect()), key=lambda t: (t[0], t[1] or ""))
+
+
+def test_streaming_arff_append_over_two_batches(spark, small_dir):
+    from plumage.plans.dataset import ChecklistDataset
+    from plumage.streaming.jobs import arff_append_stream
+    ds = ChecklistDataset(spark, small_dir)
+    base = scratch_path(spark, "arff-stream-test")
+    landing = f"{base}/input/checklist_text.parquet"
+    spark.read.parquet(f"{small_dir}/side_files.parquet").write.parquet(f"{base}/input/side_files.parquet")
+    for part in ds.text.randomSplit([0.5, 0.5], seed=5):
+        part.write.mode("append").parquet(landing)
+    out = arff_append_stream(spark, f"{base}/input", f"{base}/out", f"{base}/ckpt", 1)
+    data = out.where("section = 'data'")
+    assert data.count() == ds.valid_raw_lines().count()
+    assert data.select("epoch").distinct().count() >= 2
+    assert out.where("section = 'header' AND line = '@data'").count() >= 1
