@@ -26,7 +26,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_WORDS = 400_000
 LONG_WORD = 512
 BATCH_DOCS = 256
-BATCH_WORDS = 100_000
+BATCH_WORDS = 50_000
 
 _ENCODE = """
 WITH RECURSIVE state(word, ids) AS (
@@ -61,7 +61,7 @@ class ByteBpe:
         self.irregular = regex.compile(r"\s | \s|^ | $").search
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.known: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
         self._table("merges", {"pair": [p for p, _ in merges], "merged": [r for _, r in merges]})
