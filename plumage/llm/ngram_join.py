@@ -239,9 +239,16 @@ def group_similar(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT
     placed = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("token").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
     placed = written(placed.join(mixed.select("token"), "token", "left_semi"), "open-ngrams")
-    groups = placed.select("token", "root").distinct()
-    across = groups.withColumnRenamed("root", "x_root").join(groups.withColumnRenamed("root", "y_root"), "token").where(
-        "x_root < y_root")
+    # A member can only match sets up to the size that its place in the order leaves room for.
+    reach = (100 + percent) * (F.col("size") - F.col("position")) / percent - F.col("size")
+    groups = placed.groupBy("token", "root").agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max(reach).alias("reach"), F.count("*").alias("n"))
+    x, y = (groups.select("token", *[F.col(c).alias(f"{side}_{c}") for c in groups.columns[1:]]) for side in "xy")
+    # The smaller group is x, so that few rows are made before the filters of the second join apply.
+    across = x.join(y, "token").where(
+        "x_n < y_n OR (x_n = y_n AND x_root < y_root)").where("x_root <> y_root").where(
+        "x_reach >= y_low AND y_reach >= x_low").where(
+        f"100 * x_high >= {percent} * y_low AND 100 * y_high >= {percent} * x_low").select("token", "x_root", "y_root")
     for side in ("x", "y"):
         member = placed.select("token", F.col("root").alias(f"{side}_root"), *[
             F.col(n).alias(f"{side}_{n}") for n in ("node", "size", "position")])
