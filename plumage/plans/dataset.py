@@ -25,21 +25,6 @@ GROUP_COLUMN = "STATE_PROVINCE"
 ID_COLUMN = "SAMPLING_EVENT_ID"
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer splits than there are cores.
-
-    The cell rules are CPU-heavy per row (regular expressions over every
-    column of a wide row).  A small table stored as one row group would run
-    them in a single task, so it is dealt round-robin over the cores first.
-    A large table already has at least as many splits as cores and is left
-    exactly as scanned: no shuffle is added.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 class ChecklistDataset:
     """Lazy handles on the tables of one dataset folder."""
 
@@ -48,7 +33,7 @@ class ChecklistDataset:
         self.folder = folder.rstrip("/")
 
     def table(self, name: str) -> DataFrame:
-        return spread_thin_scan(self.spark.read.parquet(f"{self.folder}/{name}.parquet"))
+        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
 
     @property
     def rows(self) -> DataFrame:

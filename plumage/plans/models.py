@@ -98,8 +98,13 @@ def tree_bags(spark: SparkSession, folder: str) -> DataFrame:
 
 def bag_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
     """Each tree's bag resampled with replacement to its own size by keyed draws."""
-    drawn = sampling.bootstrap(_bags(ChecklistDataset(spark, folder)), [ID, "file_name", "line_no"])
-    return drawn.select("tree_id", "draw_no", ID)
+    return _draws(ChecklistDataset(spark, folder)).select("tree_id", "draw_no", ID)
+
+
+def _draws(ds: ChecklistDataset) -> DataFrame:
+    """Bootstrap draws over all training rows, labelled or not, as row keys."""
+    keys = [ID, "file_name", "line_no"]
+    return sampling.bootstrap(_bags(ds).select("tree_id", *keys), keys)
 
 
 # --- forests -------------------------------------------------------------
@@ -166,12 +171,11 @@ def forest_from_bags(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_dir(spark)
     enc, feats, bins = _encoded(ds)
     enc = enc.checkpoint()
-    train = enc.where(~F.col("is_test"))
-    bags = sampling.sample_bags(train, ID, N_TREES, BAG_RATE)
+    # Rows without a label take part in the draws and drop out afterwards.
+    drawn_rows = _draws(ds).join(enc.select("file_name", "line_no", "label", "features"), ["file_name", "line_no"])
     # Draws are written once, one folder per tree, so each fit reads only its own bag.
     out = scratch_path(spark, "bootstrap-draws")
-    sampling.bootstrap(bags, [ID, "file_name", "line_no"]).select("tree_id", "label", "features") \
-        .write.partitionBy("tree_id").parquet(out)
+    drawn_rows.select("tree_id", "label", "features").write.partitionBy("tree_id").parquet(out)
     drawn = spark.read.parquet(out)
     sizes = {r[0]: r[1] for r in drawn.groupBy("tree_id").count().collect()}
     trees = []

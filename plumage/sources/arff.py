@@ -19,7 +19,8 @@ from plumage.functions.text import arff_cell, arff_unquote
 from plumage.sources.lines import read_lines
 
 # A data cell: a single-quoted token with backslash escapes, or a run of non-commas.
-_CELL_PATTERN = r"(?:^|,)('(?:[^'\\]|\\.)*'|[^,]*)"
+# The possessive repeat keeps the matcher from recursing once per character of a long cell.
+_CELL = r"('(?:[^'\\]|\\.)*+'|[^,]*)"
 _NUMERIC_TYPES = {"numeric", "real", "integer"}
 
 
@@ -119,7 +120,7 @@ def data_lines(lines: DataFrame) -> DataFrame:
 def cells(line: Column | str) -> Column:
     """Raw cell tokens of a data line (quotes kept), split at commas outside quotes."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_extract_all(line, F.lit(_CELL_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit("," + _CELL), 1)
 
 
 def sql_cell_value(token: str) -> str:
@@ -153,7 +154,8 @@ def cell_value(token: Column) -> Column:
 
 def first_cell_id(line: Column | str) -> Column:
     """The first cell of a data line as a 64-bit integer (a row id)."""
-    return cell_value(F.get(cells(line), 0)).cast("bigint")
+    line = F.col(line) if isinstance(line, str) else line
+    return cell_value(F.regexp_extract(line, "^" + _CELL, 1)).cast("bigint")
 
 
 def _in_list(values: tuple[str, ...]) -> str:

@@ -122,3 +122,11 @@ def test_header_parse_keeps_declared_order():
     assert h.attribute("city").values == ("INNER_CITY", "TOWN", "RURAL", "SUBURBAN")
     assert h.attribute("New Col").values == ("a b", "c'd")
     assert not h.attribute("n").nominal
+
+
+def test_long_and_empty_arff_cells(spark):
+    long = "'" + "a, b" * 15_000 + "'"
+    rows = spark.createDataFrame([(f"{long},2",), (",a",), ("a,,",), ("7",)], "line string")
+    found = [r[0] for r in rows.select(arff.cells("line")).collect()]
+    assert found == [[long, "2"], ["", "a"], ["a", "", ""], ["7"]]
+    assert rows.where("line = '7'").select(arff.first_cell_id("line")).first()[0] == 7
