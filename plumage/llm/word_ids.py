@@ -1,8 +1,9 @@
 """Token ids of whole texts by a saved tokenizer, reusing the ids of words already seen.
 
-The tokenizers this serves split at white space before they merge, so a text's
-ids are the ids of its space-separated words in a row.  A worker keeps the ids
-of the first words it meets; words beyond that bound are encoded when needed.
+The tokenizers this serves split at white space, and between letters and
+punctuation, before they merge, so a text's ids are the ids of its
+space-separated words in a row.  A worker keeps the ids of the words it meets
+and starts afresh when they become too many.
 """
 
 from __future__ import annotations
@@ -14,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 REMEMBERED_WORDS = 500_000
+#: A control character set between words, so that their ids can be told apart.
+BORDER = "\x01"
+MARKS = ".,;:!?"
 
 
 class WordEncoder:
@@ -23,30 +27,40 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.border = self._ids(BORDER)
+        if len(self.border) != 1:
+            raise ValueError(f"{tokenizer_file} has no token of its own for the border character")
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        fresh = list(set().union(*split).difference(self.known)) if split else []
-        extra = dict(zip(fresh, self._encode_words(fresh)))
-        if len(self.known) + len(extra) <= REMEMBERED_WORDS:
-            self.known.update(extra)
-            extra = {}
-        table = {**self.known, **extra} if extra else self.known
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
+        fresh = set().union(*split).difference(self.known)
+        # Letters and the marks behind them never merge: "word," has the ids of "word" and ",".
+        stems = {word: word.rstrip(MARKS) for word in fresh if word[-1] in MARKS}
+        stems = {word: stem for word, stem in stems.items() if stem.isalpha()}
+        tails = {word[len(stem):] for word, stem in stems.items()}
+        whole = list((fresh - stems.keys()).union(stems.values(), tails).difference(self.known))
+        self.known.update(zip(whole, self._encode_words(whole)))
+        self.known.update({word: self.known[stem] + self.known[word[len(stem):]] for word, stem in stems.items()})
         for words in split:
-            yield np.frombuffer(b"".join(map(table.__getitem__, words)), dtype="<u4")
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+
+    def _ids(self, text: str) -> np.ndarray:
+        # The batch call is the one that skips the offsets of tokens.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode many words as one text and cut the ids at the words' borders."""
-        if not words:
-            return []
-        encoded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4")
-        starts = np.array(encoded.offsets, dtype=np.int64).reshape(-1, 2)[:, 0]
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        borders = np.searchsorted(starts, np.cumsum(lengths + 1)[:-1])
-        return [part.tobytes() for part in np.split(ids, borders)]
+        """Encode many words as one text and cut the ids at the borders between them."""
+        ids = self._ids(f" {BORDER} ".join(word.replace(BORDER, "") for word in words))
+        ends = [*np.flatnonzero(ids == self.border[0]).tolist(), len(ids)]
+        data, found, start = ids.tobytes(), [], 0
+        for word, end in zip(words, ends):
+            found.append(data[4 * start:4 * end] if BORDER not in word else self._ids(word).tobytes())
+            start = end + 1
+        return found
 
 
 @lru_cache(maxsize=2)
