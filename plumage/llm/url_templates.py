@@ -67,6 +67,8 @@ def learn_templates(shapes: DataFrame) -> DataFrame:
                          ["host", "template", "segment"], "left")
         tree = tree.withColumn("template", F.concat("template", F.lit("/"), F.when(
             F.col("fixed") | (F.col("segment") == ""), F.col("segment")).otherwise("*"))).drop("fixed", "segment")
+        # Each level reads the one before three times; unwritten, the plan would triple per level.
+        tree = written(tree, "url-tree")
     leaves = tree.groupBy("host", "template").agg(
         F.sum("pages").alias("pages"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
     # Branches of one host that differ only in their first segment are compared with their common share.
