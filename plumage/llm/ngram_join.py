@@ -13,6 +13,7 @@ different components can add anything, and all of those are verified.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -81,20 +82,28 @@ def describe_sets(docs: DataFrame, words: int) -> DataFrame:
         describe, "doc_id bigint, n_shingles bigint, node binary, buckets array<int>")
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(counts.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), "<i8")
+
+
 def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
     """How many documents hold an n-gram of each hash cell, over all documents.
 
-    Tasks send dense slices of their counts, which are added up as a stream in
-    two steps, so no task ever holds more than one slice per key.
+    Tasks send compressed slices of their counts, which are added up in two
+    steps, so a task unpacks only one slice at a time.
     """
     def count(batches):
         total = np.zeros(CELLS, np.int64)
         for _, sets in _sets(batches, words):
             total += np.bincount(_cell(np.concatenate([*sets, np.empty(0, np.int64)])), minlength=CELLS)
         if total.any():
-            slices = np.split(total.astype("<i4" if total.max() < 2**31 else "<i8").astype("<i8"), SLICES)
+            slices = np.split(total.astype("<i8"), SLICES)
             yield pa.RecordBatch.from_arrays([
-                pa.array(range(SLICES), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())],
+                pa.array(range(SLICES), pa.int32()), pa.array(map(_packed, slices), pa.binary())],
                 ["part", "counts"])
 
     def add(batches):
@@ -103,11 +112,11 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
             for key, counts in zip(batch.column("part").to_pylist(), batch.column("counts").to_pylist()):
                 if key != part:
                     if part is not None:
-                        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total.tobytes()]})
+                        yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [_packed(total)]})
                     part, total = key, np.zeros(CELLS // SLICES, "<i8")
-                total += np.frombuffer(counts, "<i8")
+                total += _unpacked(counts)
         if part is not None:
-            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [total.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "counts": [_packed(total)]})
 
     schema = "part int, counts binary"
     counts = docs.select("doc_id", "text").mapInArrow(count, schema)
@@ -116,7 +125,7 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
         counts = counts.mapInArrow(add, schema)
     table = np.zeros((SLICES, CELLS // SLICES), np.int64)
     for row in counts.collect():
-        table[row["part"]] += np.frombuffer(row["counts"], "<i8")
+        table[row["part"]] += _unpacked(row["counts"])
     return table.reshape(-1)
 
 
