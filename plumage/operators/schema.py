@@ -50,19 +50,22 @@ def collect_kinds(kinds: DataFrame) -> list[ColumnKind]:
             for r in kinds.select("pos", "name", "kind").orderBy("pos").collect()]
 
 
-# Above this many tested columns, one bool_or per column outgrows generated code.
-WIDE_AGGREGATE_LIMIT = 100
-
+def infer_kinds(df: DataFrame, columns: list[str] | None = None, by: str | None = None,
+                lowercase_is_nominal: bool = True, names: list[str] | None = None) -> DataFrame:
+    """Kinds of the text columns of ``df``: ``pos`` (1-based), ``name``, ``kind``.
 
-def _long_kinds(df: DataFrame, columns: list[str], names: list[str], by_name: list[bool],
-                by: str | None) -> DataFrame:
-    """Kinds for very wide tables: cells go long and one narrow aggregation decides all columns.
+    ``columns`` picks and orders the columns (default: all); ``names`` gives
+    the reported names when they differ from the column names.  With ``by``,
+    kinds are inferred separately for each value of that column.
 
-    Columns that are nominal by name contribute a constant flag, so every
-    (part, column) pair with rows gets a result; without ``by``, a
-    schema-sized catalogue of the columns covers an empty table.
+    Cells go long and one narrow aggregation decides all columns, whatever
+    their number.  Columns that are nominal by name contribute a constant
+    flag, so every (part, column) pair with rows gets a result; without
+    ``by``, a schema-sized catalogue of the columns covers an empty table.
     """
-    spark = df.sparkSession
+    columns = list(columns if columns is not None else [c for c in df.columns if c != by])
+    names = list(names if names is not None else columns)
+    by_name = [lowercase_is_nominal and has_lower_case(n) for n in names]
     cells = ", ".join(
         f"struct({i + 1} AS pos, {'true' if by_name[i] else sql_non_numeric(quote_ident(c))} AS flag)"
         for i, c in enumerate(columns))
@@ -73,41 +76,13 @@ def _long_kinds(df: DataFrame, columns: list[str], names: list[str], by_name: li
     if by:
         name = F.expr(f"element_at(array({', '.join(sql_str(n) for n in names)}), pos)").alias("name")
         return flags.select(by, F.col("pos").cast("int"), name, kind)
-    catalogue = spark.createDataFrame([(i + 1, n, by_name[i]) for i, n in enumerate(names)],
-                                      "pos int, name string, _by_name boolean")
+    catalogue = df.sparkSession.createDataFrame(
+        [(i + 1, n, by_name[i]) for i, n in enumerate(names)], "pos int, name string, _by_name boolean")
     return (catalogue.join(flags, "pos", "left")
             .withColumn("flag", F.coalesce("flag", "_by_name"))
             .select("pos", "name", kind))
 
 
-def infer_kinds(df: DataFrame, columns: list[str] | None = None, by: str | None = None,
-                lowercase_is_nominal: bool = True, names: list[str] | None = None,
-                wide_limit: int = WIDE_AGGREGATE_LIMIT) -> DataFrame:
-    """Kinds of the text columns of ``df``: ``pos`` (1-based), ``name``, ``kind``.
-
-    ``columns`` picks and orders the columns (default: all); ``names`` gives
-    the reported names when they differ from the column names.  With ``by``,
-    kinds are inferred separately for each value of that column.
-    """
-    columns = list(columns if columns is not None else [c for c in df.columns if c != by])
-    names = list(names if names is not None else columns)
-    by_name = [lowercase_is_nominal and has_lower_case(n) for n in names]
-    if sum(1 for b in by_name if not b) > wide_limit:
-        return _long_kinds(df, columns, names, by_name, by)
-    aggs = [F.expr(f"bool_or({sql_non_numeric(quote_ident(c))}) AS _f{i}")
-            for i, c in enumerate(columns) if not by_name[i]]
-    if not aggs:
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-    flags = df.groupBy(*([by] if by else [])).agg(*aggs)
-    cells = ", ".join(
-        f"struct({i + 1} AS pos, {sql_str(n)} AS name, "
-        f"{'true' if by_name[i] else f'coalesce(_f{i}, false)'} AS flag)"
-        for i, n in enumerate(names))
-    out = flags.select(*([by] if by else []), F.expr(f"inline(array({cells}))"))
-    return out.select(*([by] if by else []), "pos", "name",
-                      F.when(F.col("flag"), F.lit(NOMINAL)).otherwise(F.lit(NUMERIC)).alias("kind"))
-
-
 def merge_kinds(*kinds: DataFrame, by: str | None = None) -> DataFrame:
     """Merge kinds found on separate parts: nominal wins.
 

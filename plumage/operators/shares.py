@@ -49,55 +49,20 @@ def melt_counts(df: DataFrame, group: Column | str, measures: list[str],
     return long.where(F.col("n") >= 0).select(*id_cols, "measure", "grp", F.col("n").cast("int"))
 
 
-# Above this many measures one aggregate per measure outgrows generated code, so counts go long.
-WIDE_AGGREGATE_LIMIT = 100
-
-
-def _long_group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:
-    """``group_counts`` for very wide tables: one narrow (group, measure) aggregation."""
-    cells = ", ".join(f"struct({i} AS _m, {sql_lenient_count(quote_ident(m))} AS _c)"
-                      for i, m in enumerate(measures))
-    names = ", ".join(sql_str(m) for m in measures)
-    return (df.select(_as_col(group).alias("grp"), F.expr(f"inline(array({cells}))"))
-            .where(F.col("_c") >= 0)
-            .groupBy("grp", "_m").agg(F.sum("_c").cast("long").alias("n"))
-            .select(F.expr(f"element_at(array({names}), _m + 1)").alias("measure"), "grp", "n"))
-
-
-def group_counts(df: DataFrame, group: Column | str, measures: list[str],
-                 wide_limit: int = WIDE_AGGREGATE_LIMIT) -> DataFrame:
+def group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:
     """Sum of non-negative lenient counts per (measure, grp).
 
     A (measure, grp) row exists when at least one of its counts is not
     negative; its ``n`` may be 0.  Columns: ``measure, grp, n`` (bigint).
-    Up to ``wide_limit`` measures are summed side by side in one aggregation;
-    wider tables go long first, into one narrow (group, measure) aggregation.
+    Cells go long into one narrow aggregation, partially summed in every task,
+    so tables of any width have the same plan and streams the same state.
     """
     measures = check_measures(df, measures)
-    if len(measures) > wide_limit:
-        return _long_group_counts(df, group, measures)
-    # A sum over no non-negative count is null, so a null sum means "no row for this group".
-    wide = df.groupBy(_as_col(group).alias("grp")).agg(*_nonnegative_sums(measures, counts=False))
-    cells = ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS n)" for i, m in enumerate(measures))
-    return (wide.select("grp", F.expr(f"inline(array({cells}))"))
-            .where(F.col("n").isNotNull())
-            .select("measure", "grp", "n"))
-
-
-def _nonnegative_sums(measures: list[str], counts: bool = True) -> list[Column]:
-    """Per measure: the sum of non-negative lenient counts (and, with ``counts``, how many there are)."""
-    aggs = []
-    for i, m in enumerate(measures):
-        c = sql_lenient_count(quote_ident(m))
-        aggs.append(F.expr(f"CAST(sum(CASE WHEN {c} >= 0 THEN {c} END) AS BIGINT) AS _n{i}"))
-        if counts:
-            aggs.append(F.expr(f"count(CASE WHEN {c} >= 0 THEN 1 END) AS _k{i}"))
-    return aggs
-
-
-def _measure_cells(measures: list[str], sum_name: str, count_name: str) -> str:
-    return ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS {sum_name}, _k{i} AS {count_name})"
-                     for i, m in enumerate(measures))
+    cells = ", ".join(f"struct({sql_str(m)} AS measure, {sql_lenient_count(quote_ident(m))} AS _c)"
+                      for m in measures)
+    return (df.select(_as_col(group).alias("grp"), F.expr(f"inline(array({cells}))"))
+            .where(F.col("_c") >= 0)
+            .groupBy("measure", "grp").agg(F.sum("_c").cast("long").alias("n")))
 
 
 def measure_totals(counts: DataFrame) -> DataFrame:
@@ -130,15 +95,11 @@ def group_subtotals(counts: DataFrame) -> DataFrame:
 def species_totals(df: DataFrame, measures: list[str]) -> DataFrame:
     """Per measure: sum of non-negative counts and the number of rows that have one."""
     measures = check_measures(df, measures)
-    if 2 * len(measures) > WIDE_AGGREGATE_LIMIT:
-        cells = ", ".join(f"struct({sql_str(m)} AS measure, {sql_lenient_count(quote_ident(m))} AS _c)"
-                          for m in measures)
-        return (df.select(F.expr(f"inline(array({cells}))")).where(F.col("_c") >= 0)
-                .groupBy("measure").agg(F.sum("_c").cast("long").alias("total"),
-                                        F.count(F.lit(1)).alias("n_rows")))
-    one = df.agg(*_nonnegative_sums(measures))
-    return (one.select(F.expr(f"inline(array({_measure_cells(measures, 'total', 'n_rows')}))"))
-            .where(F.col("n_rows") > 0))
+    cells = ", ".join(f"struct({sql_str(m)} AS measure, {sql_lenient_count(quote_ident(m))} AS _c)"
+                      for m in measures)
+    return (df.select(F.expr(f"inline(array({cells}))")).where(F.col("_c") >= 0)
+            .groupBy("measure").agg(F.sum("_c").cast("long").alias("total"),
+                                    F.count(F.lit(1)).alias("n_rows")))
 
 
 def with_percent_text(shares: DataFrame) -> DataFrame:

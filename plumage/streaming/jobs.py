@@ -16,8 +16,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.functions.cells import (has_lower_case, quote_ident, split_fields, sql_lenient_count,
-                                     sql_non_numeric, sql_present_value, sql_str)
+from plumage.functions.cells import (has_lower_case, quote_ident, split_fields, sql_non_numeric,
+                                     sql_present_value, sql_str)
 from plumage.operators import schema, shares
 from plumage.operators.validation import quarantine
 from plumage.functions.cells import field_count
@@ -40,21 +40,8 @@ def species_state_shares_stream(spark: SparkSession, folder: str, out: str, chec
     ds = ChecklistDataset(spark, folder)
     measures = ds.measures
     rows = stream_table(spark, f"{ds.folder}/checklist_rows.parquet", max_files_per_trigger)
-    if len(measures) > shares.WIDE_AGGREGATE_LIMIT:
-        # Very wide: the state is one row per (group, measure) instead of one wide row per group.
-        run_updates(shares.group_counts(rows, shares.state_group(), measures), out, checkpoint)
-        return shares.share_of_total(latest_state(spark, out, ["measure", "grp"]))
-    aggs = []
-    for i, m in enumerate(measures):
-        c = sql_lenient_count(quote_ident(m))
-        aggs.append(F.expr(f"CAST(sum(CASE WHEN {c} >= 0 THEN {c} END) AS BIGINT) AS _n{i}"))
-    per_group = rows.groupBy(shares.state_group().alias("grp")).agg(*aggs)
-    run_updates(per_group, out, checkpoint)
-    state = latest_state(spark, out, ["grp"])
-    cells = ", ".join(f"struct({sql_str(m)} AS measure, _n{i} AS n)" for i, m in enumerate(measures))
-    counts = (state.select("grp", F.expr(f"inline(array({cells}))")).where(F.col("n").isNotNull())
-              .select("measure", "grp", "n"))
-    return shares.share_of_total(counts)
+    run_updates(shares.group_counts(rows, shares.state_group(), measures), out, checkpoint)
+    return shares.share_of_total(latest_state(spark, out, ["measure", "grp"]))
 
 
 def streaming_species_state_shares(spark: SparkSession, folder: str) -> DataFrame:

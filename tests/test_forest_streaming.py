@@ -42,6 +42,10 @@ def test_streaming_shares_resume_equals_batch(spark, small_dir):
     parts[0].write.mode("append").parquet(landing)
     species_state_shares_stream(spark, f"{base}/input", f"{base}/out", f"{base}/ckpt", 1).count()
     parts[1].write.mode("append").parquet(landing)
+    # The species are listed in another order by now; the kept sums must stay with their names.
+    reordered = F.array_join(F.reverse(F.split("line", ",")), ",")
+    side.withColumn("line", F.when(F.col("file_name").startswith("species/"), reordered).otherwise(
+        F.col("line"))).write.mode("overwrite").parquet(f"{base}/input/side_files.parquet")
     resumed = species_state_shares_stream(spark, f"{base}/input", f"{base}/out", f"{base}/ckpt", 1)
     batch = species_state_shares(spark, small_dir)
     key = lambda r: (r.measure, r.grp or "")

@@ -88,22 +88,30 @@ def test_latest_revisions_match_brute_force(spark, odd_dir):
     assert len(got) == rows.select("SAMPLING_EVENT_ID").distinct().count()
 
 
-def test_long_and_wide_aggregation_agree(spark, odd_dir):
+def test_narrow_aggregation_matches_one_aggregate_per_column(spark, odd_dir):
+    from plumage.functions.cells import has_lower_case, quote_ident, sql_lenient_count, sql_non_numeric
     from plumage.operators import schema
     from plumage.plans.dataset import ChecklistDataset
     ds = ChecklistDataset(spark, odd_dir)
-    grp = trimmed_group(F.col("STATE_PROVINCE"))
-    wide = shares.group_counts(ds.rows, grp, ds.measures, wide_limit=1000)
-    long = shares.group_counts(ds.rows, grp, ds.measures, wide_limit=0)
-    assert sorted(map(tuple, wide.collect()), key=str) == sorted(map(tuple, long.collect()), key=str)
-    cols = ds.observation_columns()
-    k_wide = schema.infer_kinds(ds.rows, columns=cols, wide_limit=1000)
-    k_long = schema.infer_kinds(ds.rows, columns=cols, wide_limit=0)
-    assert sorted(map(tuple, k_wide.collect())) == sorted(map(tuple, k_long.collect()))
+    counts = [F.expr(f"sum(CASE WHEN {c} >= 0 THEN {c} END)").alias(m)
+              for m in ds.measures for c in [sql_lenient_count(quote_ident(m))]]
+    wide = ds.rows.groupBy(shares.state_group().alias("grp")).agg(*counts).collect()
+    expected = {(m, r["grp"]): r[m] for r in wide for m in ds.measures if r[m] is not None}
+    found = shares.group_counts(ds.rows, shares.state_group(), ds.measures).collect()
+    assert len(found) == len(expected) and {(r.measure, r.grp): r.n for r in found} == expected
+
+    cols = [c for c in ds.rows.columns if c != "loaded_at"]
+    flags = ds.rows.agg(*[F.expr(f"bool_or({sql_non_numeric(quote_ident(c))})").alias(c) for c in cols]).first()
+    expected = [(i + 1, c, bool(flags[c] or has_lower_case(c))) for i, c in enumerate(cols)]
+    kinds = schema.collect_kinds(schema.infer_kinds(ds.rows, columns=cols))
+    assert [(k.pos, k.name, k.nominal) for k in kinds] == expected
+    empty = schema.collect_kinds(schema.infer_kinds(ds.rows.limit(0), columns=cols))
+    assert [k.nominal for k in empty] == [has_lower_case(c) for c in cols]
+
     lines = ds.wide_from_lines(ds.valid_raw_lines(), keep=("file_name",))
-    b_wide = schema.infer_kinds(lines, columns=ds.header, by="file_name", wide_limit=1000)
-    b_long = schema.infer_kinds(lines, columns=ds.header, by="file_name", wide_limit=0)
-    assert sorted(map(tuple, b_wide.collect())) == sorted(map(tuple, b_long.collect()))
-    empty = schema.infer_kinds(ds.rows.limit(0), columns=cols, wide_limit=0)
-    assert {r.name: r.kind for r in empty.collect()} == \
-        {c: ("nominal" if c != c.upper() else "numeric") for c in cols}
+    flags = lines.groupBy("file_name").agg(*[
+        F.expr(f"bool_or({sql_non_numeric(quote_ident(c))})").alias(c) for c in ds.header]).collect()
+    expected = {(r["file_name"], c): bool(r[c] or has_lower_case(c)) for r in flags for c in ds.header}
+    by_file = schema.infer_kinds(lines, columns=ds.header, by="file_name").collect()
+    assert len(by_file) == len(expected)
+    assert {(r["file_name"], r["name"]): r["kind"] == schema.NOMINAL for r in by_file} == expected
