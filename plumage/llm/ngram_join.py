@@ -199,12 +199,12 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
         marked = np.unpackbits(needed_cells.value).astype(bool)
         for batch in batches:
             part = batch.filter(pa.array(marked[batch.column(2).to_numpy()]))
-            for _, found in _sets([part], words):
+            for ids, found in _sets([part], words):
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 values = pa.array(np.concatenate([*found, np.empty(0, np.int64)]))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([_digest(s) for s in found], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), values), part.column(0).slice(0, len(found))],
+                    pa.ListArray.from_arrays(pa.array(ends), values), pa.array(ids, pa.int64())],
                     ["node", "ngrams", "doc_id"])
 
     sets_of = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")).mapInArrow(

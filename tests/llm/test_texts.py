@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from plumage.llm import byte_bpe, ngram_join, packing, quality_votes, rule_ensemble, token_files
 from plumage.llm.cutting_stock import whole_patterns
@@ -90,6 +91,24 @@ def test_ngram_groups_match_brute_force(docs, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def _near_copies(names):
+    """Two invented texts for each name that share most of their 5-word n-grams."""
+    return [(" ".join(f"{name}{k}" for k in range(60)), " ".join(f"{name}{k}" for k in range(58))) for name in names]
+
+
+def test_links_are_found_behind_many_unwanted_candidates(spark):
+    pairs = [text for pair in _near_copies([f"p{i}x" for i in range(64)]) for text in pair]
+    cell = F.pmod(F.xxhash64("id"), F.lit(ngram_join.CELLS))
+    cells = [r.c for r in spark.range(len(pairs)).select(cell.alias("c")).collect()]
+    # Texts without a partner whose ids fall into the cells of the pairs' ids.
+    others = [r.id for r in spark.range(1000, 1 << 23).where(cell.isin(cells)).limit(300).collect()]
+    assert len(others) == 300
+    rows = [(i, f"alone {i}") for i in others] + list(enumerate(pairs))
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r.doc_id: r.component_id for r in ngram_join.group_similar(table).collect()}
+    assert found == {**{i: i for i in others}, **{i: i - i % 2 for i in range(len(pairs))}}
+
+
 @pytest.mark.parametrize("n", [1, 700, 600_000])
 def test_token_blocks_round_trip_and_seek(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 49_000).astype("<u4")
