@@ -132,7 +132,8 @@ def ngram_frequencies(docs: DataFrame, words: int) -> np.ndarray:
 def prefix_ngrams(docs: DataFrame, frequencies: np.ndarray, words: int, percent: int) -> DataFrame:
     """``token, node, size, position, salt``: the rare-first prefix of every document's set.
 
-    Tokens met very often have their rows spread over several salts.
+    Tokens met very often have their rows spread over several salts from 1 on;
+    all rows of any other token have salt 0.
     """
     spark = docs.sparkSession
     levels = np.minimum(np.round(8 * np.log2(np.maximum(frequencies, 1))), 255).astype(np.uint8)
@@ -157,7 +158,8 @@ def prefix_ngrams(docs: DataFrame, frequencies: np.ndarray, words: int, percent:
                 columns[1] += [digest] * length
                 columns[2].append(np.full(length, size, np.int32))
                 columns[3].append(np.arange(length, dtype=np.int32))
-                columns[4].append((digest[0] | digest[1] << 8) % (salt[_cell(tokens)].astype(np.int32) + 1))
+                salts_of = salt[_cell(tokens)].astype(np.int32)
+                columns[4].append(np.where(salts_of > 0, 1 + (digest[0] | digest[1] << 8) % (salts_of + 1), 0))
             if columns[0]:
                 flat = [pa.array(np.concatenate(c)) if i != 1 else pa.array(c, pa.binary())
                         for i, c in enumerate(columns)]
@@ -233,6 +235,7 @@ def group_similar(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT
     entries = prefix_ngrams(docs, ngram_frequencies(docs, words), words, percent)
     same = Window.partitionBy("token", "salt")
     entries = entries.withColumn("a", F.min("node").over(same)).withColumn("b", F.max("node").over(same))
+    # One salt does not show whether a spread token has several nodes, so all of its nodes stay.
     entries = written(entries.where("a < b OR salt > 0").select("token", "node", "size", "position").distinct(),
                       "shared-ngrams")
 

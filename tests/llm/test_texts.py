@@ -109,6 +109,14 @@ def test_links_are_found_behind_many_unwanted_candidates(spark):
     assert found == {**{i: i for i in others}, **{i: i - i % 2 for i in range(len(pairs))}}
 
 
+def test_near_copy_of_many_exact_copies_keeps_its_link(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "SPLIT_ABOVE", 20)
+    texts = [text for copy, variant in _near_copies([f"g{i}x" for i in range(12)]) for text in [copy] * 24 + [variant]]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in ngram_join.group_similar(table).collect()}
+    assert found == {i: i - i % 25 for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("n", [1, 700, 600_000])
 def test_token_blocks_round_trip_and_seek(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 49_000).astype("<u4")
