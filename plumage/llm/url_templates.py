@@ -1,7 +1,7 @@
 """URL filtering by path templates learned per host.
 
-Paths become templates in which variable segments are wildcards; branches of a
-host whose labelled pages look alike are merged; a template is rejected when
+Paths become templates in which variable segments are wildcards; sibling branches
+whose labelled pages look alike are merged at every level; a template is rejected when
 its smoothed share of bad pages is high.  A list of rules can overrule it.
 Everything is aggregated before it is joined, so a host with a third of all
 pages costs a few rows.
@@ -10,6 +10,7 @@ pages costs a few rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from plumage.llm.tables import written
 from plumage.llm.url_parts import host_of, path_of
 
-DEPTH = 4
 MIN_SHARE = 0.02
 MIN_PAGES = 5
 SMOOTHING = 10.0
@@ -45,53 +45,75 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
 
 
 def path_shape(path: Column) -> Column:
-    """The first segments of a path with every run of digits as ``0``."""
-    segments = F.slice(F.split(F.regexp_replace(path, r"\d+", "0"), "/"), 2, DEPTH)
-    return F.transform(F.sequence(F.lit(0), F.lit(DEPTH - 1)), lambda i: F.coalesce(F.get(segments, i), F.lit("")))
+    """All segments of a path with every run of digits as ``0``, between an empty first and last one."""
+    return F.split(F.concat(F.regexp_replace(F.regexp_replace(path, r"\d+", "0"), r"/+\z", ""), F.lit("/")), "/")
+
+
+def _grow_tree(shapes: DataFrame) -> tuple[DataFrame, int]:
+    """``shapes`` with the ``template`` of each, and the number of levels on which shapes part.
+
+    Level by level, segments too rare under their parent become wildcards.  A
+    shape that is alone under its parent is taken over to its end at once.
+    """
+    parent, level, done = ["host", "template"], 0, []
+    growing = shapes.withColumn("template", F.lit(""))
+    while True:
+        level += 1
+        growing = growing.withColumn("segment", F.col("shape")[level])
+        seen = growing.groupBy(*parent, "segment").agg(F.sum("pages").alias("n"), F.count("*").alias("shapes"))
+        total = seen.groupBy(*parent).agg(
+            F.sum("n").alias("all"), F.count("*").alias("kinds"), F.sum("shapes").alias("under"))
+        kinds = seen.join(total, parent).select(*parent, "segment", (F.col("under") == 1).alias("alone"), (
+            (F.col("kinds") == 1) | (F.col("segment") == "")
+            | (F.col("n") >= F.greatest(F.lit(MIN_PAGES), MIN_SHARE * F.col("all")))).alias("fixed"))
+        rest = F.array_join(F.slice("shape", F.lit(level + 1), F.size("shape")), "/")
+        kept = F.when(F.col("alone"), rest).when(F.col("fixed"), F.col("segment")).otherwise("*")
+        # Each level reads the one before three times; unwritten, the plan would triple per level.
+        tree = written(growing.join(kinds, [*parent, "segment"]).select(
+            *shapes.columns, F.concat("template", F.lit("/"), kept).alias("template"),
+            (F.col("alone") | (F.size("shape") == level + 1)).alias("ended")), "url-tree")
+        done.append(tree.where("ended").drop("ended"))
+        growing = tree.where("NOT ended").drop("ended")
+        if growing.isEmpty():
+            return reduce(DataFrame.unionByName, done), level
+
+
+def _merge_siblings(leaves: DataFrame, levels: int) -> DataFrame:
+    """``host, template, merged, labelled, bad, pages``: each template's branch after merging, with the branch's counts.
+
+    From the deepest level up, branches that differ only in the segment of that
+    level are compared with their common share of bad pages; those near it become one.
+    """
+    sums = [F.sum(c).alias(c) for c in ("labelled", "bad", "pages")]
+    leaves = leaves.withColumn("merged", F.col("template"))
+    for level in range(levels, 0, -1):
+        branches = leaves.groupBy("host", "merged").agg(*sums).withColumn(
+            "rest", F.regexp_replace("merged", rf"^((?:/[^/]*){{{level - 1}}})/[^/]*(?=/)", "$1/*"))
+        common = branches.groupBy("host", "rest").agg(
+            F.count("*").alias("siblings"), F.sum("labelled").alias("n"), F.sum("bad").alias("b"))
+        share = (F.col("b") + 1) / (F.col("n") + 2)
+        spread = F.sqrt(share * (1 - share) / F.col("labelled"))
+        alike = branches.where("labelled > 0").join(common.where("siblings > 1"), ["host", "rest"]).where(
+            F.abs(F.col("bad") / F.col("labelled") - share) <= MERGE_DEVIATIONS * spread)
+        leaves = written(leaves.join(alike.select("host", "merged", "rest"), ["host", "merged"], "left").withColumn(
+            "merged", F.coalesce("rest", "merged")).drop("rest"), "url-branches")
+    return leaves.select("host", "template", "merged").join(
+        leaves.groupBy("host", "merged").agg(*sums), ["host", "merged"])
 
 
 def learn_templates(shapes: DataFrame) -> DataFrame:
     """Templates of path shapes: ``host, shape, template, branch_pages, bad_share, rejected``.
 
     ``shapes`` has one row per host and shape with ``pages, labelled, bad``.
-    Level by level, segments too rare under their parent become wildcards.
     """
-    tree = shapes.withColumn("template", F.lit(""))
-    for level in range(DEPTH):
-        tree = tree.withColumn("segment", F.col("shape")[level])
-        seen = tree.groupBy("host", "template", "segment").agg(F.sum("pages").alias("n"))
-        total = seen.groupBy("host", "template").agg(F.sum("n").alias("all"), F.count("*").alias("kinds"))
-        fixed = seen.join(total, ["host", "template"]).where(
-            (F.col("kinds") == 1) | (F.col("n") >= F.greatest(F.lit(MIN_PAGES), MIN_SHARE * F.col("all"))))
-        tree = tree.join(fixed.select("host", "template", "segment", F.lit(True).alias("fixed")),
-                         ["host", "template", "segment"], "left")
-        tree = tree.withColumn("template", F.concat("template", F.lit("/"), F.when(
-            F.col("fixed") | (F.col("segment") == ""), F.col("segment")).otherwise("*"))).drop("fixed", "segment")
-        # Each level reads the one before three times; unwritten, the plan would triple per level.
-        tree = written(tree, "url-tree")
-    leaves = tree.groupBy("host", "template").agg(
-        F.sum("pages").alias("pages"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
-    # Branches of one host that differ only in their first segment are compared with their common share.
-    leaves = leaves.withColumn("rest", F.regexp_replace("template", r"^/[^/]*", "/*"))
-    common = leaves.groupBy("host", "rest").agg(
-        F.sum("labelled").alias("common_labelled"), F.sum("bad").alias("common_bad"),
-        F.sum("pages").alias("common_pages"))
-    leaves = leaves.join(common, ["host", "rest"])
-    share = (F.col("common_bad") + 1) / (F.col("common_labelled") + 2)
-    spread = F.sqrt(share * (1 - share) / F.greatest("labelled", F.lit(1)))
-    alike = (F.col("labelled") > 0) & (
-        F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - share) <= MERGE_DEVIATIONS * spread)
-    leaves = leaves.withColumn("alike", alike)
-    merged = F.when(F.col("alike"), F.struct(F.col("rest").alias("t"), F.col("common_labelled").alias("n"),
-                                             F.col("common_bad").alias("bad"), F.col("common_pages").alias("p")))
-    own = F.struct(F.col("template").alias("t"), F.col("labelled").alias("n"), F.col("bad").alias("bad"),
-                   F.col("pages").alias("p"))
-    leaves = leaves.select("host", "template", F.coalesce(merged, own).alias("m"))
+    tree, levels = _grow_tree(shapes)
+    leaves = _merge_siblings(tree.groupBy("host", "template").agg(
+        F.sum("pages").alias("pages"), F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")), levels)
     overall = shapes.agg((F.sum("bad") / F.greatest(F.sum("labelled"), F.lit(1))).alias("base"))
     base = overall.first()["base"] or 0.0
-    purity = (F.col("m.bad") + SMOOTHING * base) / (F.col("m.n") + SMOOTHING)
+    purity = (F.col("bad") + SMOOTHING * base) / (F.col("labelled") + SMOOTHING)
     return tree.select("host", "shape", "template").join(leaves, ["host", "template"]).select(
-        "host", "shape", F.col("m.t").alias("template"), F.col("m.p").alias("branch_pages"),
+        "host", "shape", F.col("merged").alias("template"), F.col("pages").alias("branch_pages"),
         purity.alias("bad_share"), (purity > REJECT_ABOVE).alias("rejected"))
 
 
