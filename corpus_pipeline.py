@@ -33,9 +33,21 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares at least 80% of its 5-word n-grams."""
-    kept = group_similar(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """One document of each group that shares at least 80% of its 5-word n-grams.
+
+    Rows that repeat both ``doc_id`` and text are one document.  Rows without a
+    ``doc_id``, or with one that other texts have too, are documents of their own.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        kept = group_similar(docs).where("doc_id = component_id").select("doc_id")
+        return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id IS NULL"))
+    # Numbered in the order of their ids, so that the lowest id of a group stays here too.
+    rows = written(rows.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).select(
+        F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered-documents")
+    kept = group_similar(rows.select(F.col("number").alias("doc_id"), "row.text")).where(
+        "doc_id = component_id").select(F.col("doc_id").alias("number"))
+    return rows.join(kept, "number", "left_semi").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from plumage.llm import byte_bpe, ngram_join, packing, quality_votes, rule_ensemble, token_files
 from plumage.llm.cutting_stock import whole_patterns
 from plumage.llm.range_coding import Coder, scaled_frequencies
@@ -117,6 +118,14 @@ def test_near_copy_of_many_exact_copies_keeps_its_link(spark, monkeypatch):
     assert found == {i: i - i % 25 for i in range(len(texts))}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    (a, near_a), (b, _), (c, _) = _near_copies(["a", "b", "c"])
+    rows = [(1, a), (1, a), (1, b), (2, near_a), (3, ""), (3, ""), (None, c), (None, near_a)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (3, ""), (None, c)], key=str)
+
+
 @pytest.mark.parametrize("n", [1, 700, 600_000])
 def test_token_blocks_round_trip_and_seek(n):
     ids = np.minimum(np.random.default_rng(n).zipf(1.3, n), 49_000).astype("<u4")
