@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.llm import (byte_bpe, capture_index, main_text, metric_join, ngram_join, packing,
+from plumage.llm import (byte_bpe, capture_index, language_codes, main_text, metric_join, ngram_join, packing,
                          quality_votes, rule_ensemble, token_files, url_templates)
 from plumage.llm.tables import written
 from plumage.llm.text_stats import STATS, with_text_stats
@@ -104,3 +104,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     score = model.score()
     return stats.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), score.alias("score"),
                         (score >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language from those whose language is known and not held out (a fifth)."""
+    docs = _table(spark, folder, "documents")
+    # A row without an id is never learned from.
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+    found = language_codes.identify_languages(docs, language_codes.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
