@@ -69,6 +69,11 @@ def sql_lenient_count(c: str) -> str:
     return f"coalesce({sql_lenient_int(c)}, 0)"
 
 
+def sql_counted(c: str) -> str:
+    """The lenient count, null where it is negative."""
+    return f"nullif(greatest({sql_lenient_count(c)}, -1), -1)"
+
+
 def sql_present_value(c: str) -> str:
     """The trimmed text of a present cell, null for a missing one."""
     return f"CASE WHEN {sql_is_missing(c)} THEN CAST(NULL AS STRING) ELSE {sql_trim(c)} END"

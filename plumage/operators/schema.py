@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from plumage.functions.cells import (has_lower_case, quote_ident, sql_is_missing,
                                      sql_lenient_int, sql_non_numeric, sql_present_value, sql_str,
                                      sql_trim)
+from plumage.functions.text import sql_plain_number_text
 from plumage.operators.ranking import number_within
 
 NOMINAL = "nominal"
@@ -160,6 +161,19 @@ def nominal_values(df: DataFrame, kinds: list[ColumnKind], columns: list[str] |
             .distinct())
 
 
+def written_values(df: DataFrame, kinds: list[ColumnKind], columns: list[str]) -> DataFrame:
+    """Distinct values of every column as an ARFF line shows them: ``pos, name, value``.
+
+    Numbers take the form in which a numeric column prints them.
+    """
+    cells = []
+    for k, c in zip(kinds, columns):
+        value = sql_present_value(quote_ident(c))
+        cells.append(f"struct({k.pos} AS pos, {sql_str(k.name)} AS name, "
+                     f"{value if k.nominal else sql_plain_number_text(value)} AS value)")
+    return df.select(F.expr(f"inline(array({', '.join(cells)}))")).where(F.col("value").isNotNull()).distinct()
+
+
 def with_codes(values: DataFrame) -> DataFrame:
     """Add ``code``: 0-based rank of ``value`` by UTF-8 bytes within its column (``pos``)."""
     return number_within(values, ["pos"], ["value"], "code").withColumn("code", F.col("code").cast("int"))
@@ -185,9 +199,12 @@ def domains_by_part(values_by_part: DataFrame, by: str) -> DataFrame:
     return with_codes(counted).select("pos", "name", "value", "code", "n_files")
 
 
-def domain_sizes(values: DataFrame) -> DataFrame:
-    """Number of distinct values per nominal column: ``pos, name, n_values``."""
-    return values.groupBy("pos", "name").agg(F.count(F.lit(1)).alias("n_values"))
+def domain_sizes(values: DataFrame, kinds: list[ColumnKind]) -> DataFrame:
+    """Number of distinct values per nominal column, 0 if all its cells are missing: ``pos, name, n_values``."""
+    columns = values.sparkSession.createDataFrame([(k.pos, k.name) for k in kinds if k.nominal],
+                                                  "pos int, name string")
+    sizes = values.groupBy("pos").agg(F.count(F.lit(1)).alias("n_values"))
+    return columns.join(sizes, "pos", "left").select("pos", "name", F.coalesce("n_values", F.lit(0)).alias("n_values"))
 
 
 def approx_domain_sizes(df: DataFrame, kinds: list[ColumnKind], columns: list[str] | None = None,

@@ -4,12 +4,13 @@ The observation table is wide: one row per checklist, one text column per
 measure (a species count).  Counts are read leniently (see
 ``plumage.functions.cells.lenient_count``) and negative counts are skipped.
 
-The plan aggregates before it unpivots: one hash aggregation per group with a
-sum and a non-negative count for every measure runs with map-side partial
-aggregation, so only (groups x tasks) partial rows cross the shuffle however
-many checklists there are and however skewed the groups are.  The small
-aggregated result is then turned long, and measure totals (one row per
-measure, a proven size) are broadcast back to it.
+The plan aggregates before it unpivots.  Measures are cut into blocks of fixed
+width; each row gives one narrow row per block, and a hash aggregation per group
+and block sums the block's columns side by side, partially in every task.  So
+tables of any width have the same plan, and only (groups x blocks x tasks) rows
+cross the shuffle, however skewed the groups are.  The small result is then
+turned long, and measure totals (one row per measure, a proven size) are
+broadcast back to it.
 """
 
 from __future__ import annotations
@@ -17,11 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumage.functions.cells import quote_ident, sql_lenient_count, sql_str, trimmed_group
+from plumage.functions.cells import quote_ident, sql_counted, sql_lenient_count, sql_str, trimmed_group
 from plumage.functions.text import percent_text
 from plumage.operators.ranking import number_within
 
 
+# Measures summed side by side; with more of them the generated code gets too large to pay off.
+BLOCK_WIDTH = 16
+
+
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -54,8 +59,26 @@ def group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> Dat
 
     A (measure, grp) row exists when at least one of its counts is not
     negative; its ``n`` may be 0.  Columns: ``measure, grp, n`` (bigint).
-    Cells go long into one narrow aggregation, partially summed in every task,
-    so tables of any width have the same plan and streams the same state.
+    """
+    measures = check_measures(df, measures)
+    width = min(BLOCK_WIDTH, len(measures))
+    blocks = ", ".join(f"array({', '.join(map(quote_ident, measures[at:at + width]))})"
+                       for at in range(0, len(measures), width))
+    sums = (df.select(_as_col(group).alias("grp"), F.expr(f"posexplode(array({blocks}))").alias("_block", "_cells"))
+            .groupBy("grp", "_block").agg(*[F.expr(f"sum({sql_counted(f'get(_cells, {i})')}) AS _{i}")
+                                            for i in range(width)]))
+    long = ", ".join(f"struct({i} AS _i, _{i} AS n)" for i in range(width))
+    # The last block may be short; its spare places have no measure.
+    measure = F.expr(f"get(array({', '.join(map(sql_str, measures))}), _block * {width} + _i)").alias("measure")
+    return (sums.select("grp", "_block", F.expr(f"inline(array({long}))")).where("n IS NOT NULL")
+            .select(measure, "grp", "n").where("measure IS NOT NULL"))
+
+
+def keyed_group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:
+    """``group_counts`` with one sum per (measure, grp), as a stream needs it.
+
+    A stream's state outlives changes to the list of measures, so it goes by
+    their names and not by their places in blocks.
     """
     measures = check_measures(df, measures)
     cells = ", ".join(f"struct({sql_str(m)} AS measure, {sql_lenient_count(quote_ident(m))} AS _c)"

@@ -106,8 +106,7 @@ def nominal_domain_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Number of distinct present values of each nominal column of the wide table."""
     ds = ChecklistDataset(spark, folder)
     cols, kinds = _table_kinds(ds)
-    return schema.domain_sizes(schema.nominal_values(ds.rows, kinds, cols)).select(
-        "pos", "name", "n_values")
+    return schema.domain_sizes(schema.nominal_values(ds.rows, kinds, cols), kinds)
 
 
 def approx_nominal_domain_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +190,8 @@ def arff_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     Each raw line's typed row is compared, column by column, with the row
     parsed back from the line written for it.  A line missing from the
     written data is reported once with ``column_name`` ``*``.  The law is
-    that there are no rows.
+    that there are no rows.  Value sets are compared by a join and never reach
+    the driver; a written value that the header lacks fails the job.
     """
     ds = ChecklistDataset(spark, folder)
     kinds = schema.collect_kinds(raw_kinds(ds))
@@ -202,10 +202,12 @@ def arff_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     before = spark.read.parquet(out + "/before")
     head_path, data_path = arff.write_arff(_raw_header_lines(ds, kinds), before.select("line"),
                                            out + "/arff")
-    header = arff.read_header(read_lines(spark, head_path))
+    head = read_lines(spark, head_path)
+    header = arff.read_header(head, most_values=0)
     written = spark.read.text(data_path).withColumnRenamed("value", "line").distinct()
     back_kinds = [schema.ColumnKind(i + 1, a.name, a.kind) for i, a in enumerate(header.attributes)]
     after = arff.read_arff(written, header, keep=("line",))
+    arff.require_declared(after, header, arff.declared_values(head))
     after = after.select("line", F.lit(True).alias("_seen"),
                          F.expr(_canonical_typed(back_kinds)).alias("_after"))
     names = ", ".join(sql_str(k.name) for k in kinds)

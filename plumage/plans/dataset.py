@@ -25,6 +25,13 @@ GROUP_COLUMN = "STATE_PROVINCE"
 ID_COLUMN = "SAMPLING_EVENT_ID"
 
 
+def split_columns(lines: DataFrame, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Split lines at commas into one untrimmed text column per name (absent cells null)."""
+    fields = lines.select(*keep, split_fields("line").alias("_f"))
+    return fields.selectExpr(*[quote_ident(k) for k in keep],
+                             *[f"get(_f, {i}) AS {quote_ident(n)}" for i, n in enumerate(columns)])
+
+
 class ChecklistDataset:
     """Lazy handles on the tables of one dataset folder."""
 
@@ -91,9 +98,7 @@ class ChecklistDataset:
 
     def wide_from_lines(self, lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         """Split lines into one untrimmed text column per header name (absent cells null)."""
-        fields = lines.select(*keep, split_fields("line").alias("_f"))
-        return fields.selectExpr(*[quote_ident(k) for k in keep],
-                                 *[f"get(_f, {i}) AS {quote_ident(n)}" for i, n in enumerate(self.header)])
+        return split_columns(lines, self.header, keep)
 
     def observation_columns(self) -> list[str]:
         """Columns of the wide table, without the load time."""

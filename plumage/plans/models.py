@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from plumage.functions.draws import uniform
 from plumage.operators import forest, sampling
-from plumage.plans.dataset import ChecklistDataset
+from plumage.operators.saved_forest import SavedForest, forest_votes, load_forest, save_forest, score_table
+from plumage.plans.dataset import ID_COLUMN, LOAD_TIME_COLUMN, ChecklistDataset
 from plumage.session import checkpoint_dir, scratch_path
 from plumage.sources import arff, votes as vote_files
 
@@ -124,7 +125,7 @@ def _forest_votes(spark: SparkSession, folder: str) -> DataFrame:
     enc, feats, bins = _encoded(ds)
     enc = enc.checkpoint()
     model = forest.train_forest(enc.where(~F.col("is_test")), len(feats), bins, N_TREES, BAG_RATE)
-    return forest.predict_per_tree(model.trees, enc.where(F.col("is_test")), ID)
+    return forest_votes(model, enc.where(F.col("is_test")), ID)
 
 
 def per_tree_votes(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +189,40 @@ def forest_from_bags(spark: SparkSession, folder: str) -> DataFrame:
     return vote_files.average_votes(votes, n_trees=N_TREES)
 
 
+def _table_votes_forest(ds: ChecklistDataset) -> SavedForest:
+    """The forest trained on all labelled ARFF rows, with its attributes."""
+    header = _header(ds)
+    rows, feats, bins = _encoded(ds)
+    model = forest.train_forest(rows, len(feats), bins, N_TREES, BAG_RATE)
+    return SavedForest(model, tuple(header.attribute(name) for name in feats), header.attribute(LABEL))
+
+
+def score_new_checklists(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the labelled species is likely: every checklist of the wide table scored with a saved forest.
+
+    The forest learns from all labelled ARFF rows, is saved and loaded again, and
+    finds its features in the wide table by name.  A score is the trees' mean
+    class index; equal features get equal scores.
+    """
+    ds = ChecklistDataset(spark, folder)
+    path = scratch_path(spark, "saved-forest")
+    save_forest(_table_votes_forest(ds), path)
+    scored = score_table(load_forest(spark, path), ds.rows)
+    return scored.select(f"row.{ID_COLUMN}", f"row.{LOAD_TIME_COLUMN}", "mean_prediction", "n_votes")
+
+
+def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """What the forest looks at: each attribute's share of all entropy that its splits remove.
+
+    A split counts with the training rows that reach it.  Each tree's shares are
+    scaled to one before they are averaged, so every tree has the same say.
+    """
+    enc, feats, bins = _encoded(ChecklistDataset(spark, folder))
+    model = forest.train_forest(enc.where(~F.col("is_test")), len(feats), bins, N_TREES, BAG_RATE)
+    return spark.createDataFrame(list(zip(feats, model.featureImportances.toArray().tolist())),
+                                 "attribute string, importance double")
+
+
 def single_tree_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """One tree with at least 50 rows per leaf on 80% of the rows; predictions for the other 20%."""
     ds = ChecklistDataset(spark, folder)
@@ -233,6 +268,11 @@ def saved_votes_accuracy(spark: SparkSession, folder: str) -> DataFrame:
                    (F.max_by("_rows", "n_votes") / F.sum("_rows")).alias("full_rate"))
 
 
+def forest_size_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved forest's error with one tree, two trees and so on, to choose the number of trees."""
+    return vote_files.error_by_size(vote_files.parse_votes(ChecklistDataset(spark, folder).votes))
+
+
 def normalize_vote_files(spark: SparkSession, folder: str) -> DataFrame:
     """Saved vote lines rewritten in clean form, one folder per tree."""
     parsed = vote_files.parse_votes(ChecklistDataset(spark, folder).votes)

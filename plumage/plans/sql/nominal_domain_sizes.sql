@@ -13,6 +13,6 @@ WITH cols AS (
                              THEN regexp_replace(raw, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') END) AS n_values
   FROM cells GROUP BY name
 )
-SELECT c.pos, c.name, f.n_values
-FROM cols c JOIN flags f ON f.name = c.name
+SELECT c.pos, c.name, COALESCE(f.n_values, 0) AS n_values
+FROM cols c LEFT JOIN flags f ON f.name = c.name
 WHERE regexp_matches(c.name, '[a-z]') OR f.bad

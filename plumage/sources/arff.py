@@ -27,8 +27,8 @@ _NUMERIC_TYPES = {"numeric", "real", "integer"}
 @dataclass(frozen=True)
 class Attribute:
     name: str
-    kind: str                       # "numeric" or "nominal"
-    values: tuple[str, ...] = ()    # declared order, for nominal attributes
+    kind: str                               # "numeric", "nominal" or "string"
+    values: tuple[str, ...] | None = ()     # declared order, for nominal attributes; None: not read
 
     @property
     def nominal(self) -> bool:
@@ -86,7 +86,11 @@ def parse_attribute(line: str) -> Attribute:
         return Attribute(name, "nominal", tuple(values))
     if spec.lower() in _NUMERIC_TYPES:
         return Attribute(name, "numeric")
-    raise ValueError(f"unsupported attribute type in {line!r}: only numeric and nominal")
+    if spec.lower() == "string":
+        return Attribute(name, "string")
+    if spec == _LEFT_OUT:
+        return Attribute(name, "nominal", None)
+    raise ValueError(f"unsupported attribute type in {line!r}: only numeric, nominal and string")
 
 
 def parse_header(lines: list[str]) -> ArffHeader:
@@ -106,12 +110,56 @@ def parse_header(lines: list[str]) -> ArffHeader:
     return ArffHeader(relation, tuple(attrs))
 
 
-def read_header(header_lines: DataFrame) -> ArffHeader:
-    """Parse a header held as ``(file_name, line_no, line)`` rows."""
-    rows = header_lines.select("file_name", "line_no", "line").orderBy("file_name", "line_no").collect()
+# The start of an attribute line up to its type, and the values between the braces.
+_DECLARATION = r"""(?is)\A(\s*@attribute\s+(?:'(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+"|[^\s{]+)\s*)(?:\{(.*)\}\s*)?"""
+# Stands for a value set that is too long to bring to the driver.
+_LEFT_OUT = "(long value set)"
+
+
+def read_header(header_lines: DataFrame, most_values: int | None = None) -> ArffHeader:
+    """Parse a header held as ``(file_name, line_no, line)`` rows.
+
+    With ``most_values``, longer value sets stay on the executors: such an
+    attribute has the values ``None``, and ``declared_values`` holds them.
+    Lengths are taken from the commas, those inside values included.
+    """
+    line = F.col("line")
+    if most_values is not None:
+        body = F.regexp_extract("line", _DECLARATION, 2)
+        n_values = F.length(body) - F.length(F.replace(body, F.lit(","), F.lit(""))) + 1
+        line = F.when((body != "") & (n_values > most_values), F.concat(
+            F.regexp_extract("line", _DECLARATION, 1), F.lit(_LEFT_OUT))).otherwise(line)
+    rows = header_lines.select("file_name", "line_no", line.alias("line")).orderBy("file_name", "line_no").collect()
     return parse_header([r["line"] for r in rows])
 
 
+def declared_values(header_lines: DataFrame) -> DataFrame:
+    """The value sets of a header as a table ``name, value, code``, however long they are."""
+    start = F.regexp_replace(F.regexp_extract("line", _DECLARATION, 1), r"(?i)\A\s*@attribute\s+|\s+\z", "")
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), F.regexp_extract("line", _DECLARATION, 2)),
+                                  F.lit(r",\s*" + _CELL), 1)
+    return (header_lines.where(F.col("line").rlike(r"(?i)\A\s*@attribute\s"))
+            .select(cell_value(start).alias("name"), F.posexplode(tokens).alias("code", "token"))
+            .select("name", cell_value(F.col("token")).alias("value"), "code").where("value <> ''"))
+
+
+def require_declared(typed: DataFrame, header: ArffHeader, declared: DataFrame) -> None:
+    """Fail if a typed table holds a nominal value that the header does not declare.
+
+    Distinct values meet the declared ones in a join, so neither side has to fit on one machine.
+    """
+    from plumage.functions.cells import quote_ident, sql_str
+
+    cells = ", ".join(f"struct({sql_str(a.name)} AS name, {quote_ident(a.name)} AS value)"
+                      for a in header.attributes if a.nominal)
+    if not cells:
+        return
+    held = typed.select(F.expr(f"inline(array({cells}))")).where("value IS NOT NULL").distinct()
+    unknown = held.join(declared, ["name", "value"], "left_anti").limit(1).collect()
+    if unknown:
+        raise ValueError(f"undeclared value of {unknown[0].name}: {unknown[0].value}")
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Drop empty, whitespace-only and ``%`` comment lines."""
     return lines.where(~F.col("line").rlike(r"\A\s*\z") & ~F.col("line").startswith("%"))
@@ -163,6 +211,18 @@ def _in_list(values: tuple[str, ...]) -> str:
     return ", ".join(sql_str(v) for v in values)
 
 
+def read_cells(lines: DataFrame, header: ArffHeader, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``cells`` of data lines as one array of text, missing ones null; a row of another width fails the job."""
+    from plumage.functions.cells import quote_ident, sql_str
+
+    n = len(header.attributes)
+    tokens = data_lines(lines).select(*keep, "line", cells("line").alias("_c"))
+    wrong_width = sql_str(f"ARFF row does not have {n} cells: ")
+    return tokens.selectExpr(*[quote_ident(k) for k in keep], (
+        f"CASE WHEN size(_c) <> {n} THEN raise_error(concat({wrong_width}, line)) "
+        f"ELSE transform(_c, x -> {sql_cell_value('x')}) END AS cells"))
+
+
 def read_arff(lines: DataFrame, header: ArffHeader, keep: tuple[str, ...] = ()) -> DataFrame:
     """Type data lines by the header: numeric attributes as doubles, nominal ones as text.
 
@@ -171,22 +231,20 @@ def read_arff(lines: DataFrame, header: ArffHeader, keep: tuple[str, ...] = ())
     undeclared nominal value, fails the job.  The checks live inside the
     column expressions (the converted cells, and each nominal column), so a
     filter pushed below the conversion can never repeat it per reference.
-    Declared value lists become hash-set lookups.
+    Declared value lists become hash-set lookups; where the header was read
+    without an attribute's values, ``require_declared`` checks them.
     """
     from plumage.functions.cells import quote_ident, sql_str
 
     attrs = header.attributes
     keep_sql = [quote_ident(k) for k in keep]
-    tok = data_lines(lines).select(*keep, "line", cells("line").alias("_c"))
-    wrong_width = sql_str(f"ARFF row does not have {len(attrs)} cells: ")
-    vals = tok.selectExpr(
-        *keep_sql,
-        f"CASE WHEN size(_c) <> {len(attrs)} THEN raise_error(concat({wrong_width}, line)) "
-        f"ELSE transform(_c, x -> {sql_cell_value('x')}) END AS _vs")
+    vals = read_cells(lines, header, keep).withColumnRenamed("cells", "_vs")
     typed = []
     for i, a in enumerate(attrs):
         v = f"get(_vs, {i})"
-        if a.nominal:
+        if a.kind == "string" or a.values is None:
+            typed.append(f"{v} AS {quote_ident(a.name)}")
+        elif a.nominal:
             declared = f"{v} IN ({_in_list(a.values)})" if a.values else "false"
             message = sql_str(f"undeclared value of {a.name}: ")
             typed.append(f"CASE WHEN {v} IS NOT NULL AND NOT ({declared}) "
@@ -221,7 +279,7 @@ def header_lines(spark: SparkSession, kinds: list, domains: DataFrame, relation:
         F.concat(F.lit("@attribute "), arff_cell(F.col("name")), F.lit(" "),
                  F.when(F.col("kind") == "nominal",
                         F.concat(F.lit("{"), F.coalesce("_vals", F.lit("")), F.lit("}")))
-                 .otherwise(F.lit("numeric"))).alias("line"))
+                 .otherwise(F.col("kind"))).alias("line"))
     frame = spark.createDataFrame([(1, f"@relation {relation}"), (n + 2, "@data")],
                                   "line_no int, line string")
     return frame.unionByName(attrs.select(F.col("line_no").cast("int"), "line"))
@@ -251,7 +309,7 @@ def data_line(kinds: list, columns: list[str] | None = None) -> Column:
     from plumage.functions.text import sql_arff_cell, sql_plain_number_text
 
     columns = list(columns if columns is not None else [k.name for k in kinds])
-    nominal = ", ".join("true" if k.nominal else "false" for k in kinds)
+    nominal = ", ".join("false" if k.kind == "numeric" else "true" for k in kinds)
     cells = ", ".join(quote_ident(c) for c in columns)
     t = sql_trim("x")
     render = (f"CASE WHEN {sql_is_missing('x')} THEN '?' "

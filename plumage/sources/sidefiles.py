@@ -39,14 +39,18 @@ def read_side_line(spark: SparkSession, path: str) -> str:
     return rows[0][0]
 
 
+def require_unique(names: list[str]) -> list[str]:
+    """The names themselves, if none appears twice."""
+    doubled = sorted(n for n, k in Counter(names).items() if k > 1)
+    if doubled:
+        raise ValueError(f"header names appear more than once: {doubled}")
+    return names
+
+
 def parse_header(line: str, unique: bool = True) -> list[str]:
     """Column names from a header line: split at commas, trimmed, in position order."""
     names = [trim_name(n) for n in line.split(",")]
-    if unique:
-        doubled = sorted(n for n, k in Counter(names).items() if k > 1)
-        if doubled:
-            raise ValueError(f"header names appear more than once: {doubled}")
-    return names
+    return require_unique(names) if unique else names
 
 
 def parse_measures(line: str, header: list[str] | None = None) -> list[str]:

@@ -10,8 +10,6 @@ never by the number of rows.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +23,7 @@ from plumage.plans.dataset import LOAD_TIME_COLUMN, RAW_PREFIX, ChecklistDataset
 from plumage.session import scratch_path
 from plumage.sources import arff
 from plumage.sources import votes as vote_files
-from plumage.streaming.runner import (latest_state, one_run_per_epoch, run_append, run_batches,
+from plumage.streaming.runner import (commit, committed, latest_state, new_run, run_append, run_batches,
                                       run_updates, stream_table)
 
 
@@ -40,7 +38,7 @@ def species_state_shares_stream(spark: SparkSession, folder: str, out: str, chec
     ds = ChecklistDataset(spark, folder)
     measures = ds.measures
     rows = stream_table(spark, f"{ds.folder}/checklist_rows.parquet", max_files_per_trigger)
-    run_updates(shares.group_counts(rows, shares.state_group(), measures), out, checkpoint)
+    run_updates(shares.keyed_group_counts(rows, shares.state_group(), measures), out, checkpoint)
     return shares.share_of_total(latest_state(spark, out, ["measure", "grp"]))
 
 
@@ -156,66 +154,61 @@ def streaming_vote_averages(spark: SparkSession, folder: str) -> DataFrame:
 
 def arff_append_stream(spark: SparkSession, folder: str, out: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append ARFF data lines for arriving raw lines; issue a new header when kinds or values grow.
-
-    Kinds and value sets are kept as small versioned tables under
-    ``out/state`` (one version per epoch); each micro-batch merges its own
-    into the previous version.  A new header is written under
-    ``out/header/epoch=N`` whenever they change, and the batch's data lines go
-    to ``out/data/epoch=N``, rendered with the kinds known after the batch.
-    Nothing is overwritten: every start of the query writes under its own
-    run folder.  Returns the written lines with their section and epoch.
+    """Append ARFF data lines for arriving raw lines; issue a new header when kinds or value sets grow.
+
+    A batch's data lines go to ``out/data/epoch=N``, rendered with the kinds known
+    after the batch.  ``out/state/values`` gets only the values that no earlier
+    batch has written, in the form in which they were written and for numeric
+    columns too: should such a column turn nominal later, its new value set
+    holds the earlier numbers.  So each header (``out/header/epoch=N``) accepts
+    every line written until then.  Returns the written lines with their section
+    and epoch.
     """
     ds = ChecklistDataset(spark, folder)
     header = ds.header
     lines = stream_table(spark, f"{ds.folder}/checklist_text.parquet", max_files_per_trigger)
     valid = lines.where(F.col("file_name").startswith(RAW_PREFIX) &
                         (field_count("line") == len(header)))
+    run = new_run()
 
-    run = uuid.uuid4().hex[:12]
-
-    def previous(session: SparkSession, name: str, epoch: int) -> DataFrame | None:
-        """The state table ``name`` as of the latest epoch before ``epoch``, if any."""
+    def earlier(session: SparkSession, name: str, epoch: int) -> DataFrame | None:
+        """All that was committed to a state table before ``epoch``, if anything."""
         try:
-            versions = one_run_per_epoch(session.read.parquet(f"{out}/state/{name}"))
+            return committed(session.read.parquet(f"{out}/state/{name}"), out).where(F.col("epoch") < epoch)
         except AnalysisException:
             return None
-        last = versions.where(F.col("epoch") < epoch).agg(F.max("epoch")).first()[0]
-        if last is None:
-            return None
-        return versions.where(F.col("epoch") == last).drop("epoch")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        session = batch.sparkSession
+        session, version = batch.sparkSession, f"epoch={epoch}/run={run}"
         wide = ds.wide_from_lines(batch).persist()
         kinds_now = schema.infer_kinds(wide, columns=header)
-        old_kinds = previous(session, "kinds", epoch)
+        old_kinds, old_values = earlier(session, "kinds", epoch), earlier(session, "values", epoch)
         if old_kinds is not None:
-            kinds_now = schema.merge_kinds(old_kinds, kinds_now).drop("nominal_files")
-        kinds = schema.collect_kinds(kinds_now)
-        values = schema.nominal_values(wide, kinds, header)
-        old_values = previous(session, "values", epoch)
-        if old_values is not None:
-            values = values.unionByName(old_values).distinct()
-        version = f"epoch={epoch}/run={run}"
+            kinds_now = schema.merge_kinds(old_kinds.drop("epoch").unionByName(kinds_now)).drop("nominal_files")
         kinds_now.write.mode("error").parquet(f"{out}/state/kinds/{version}")
-        values.write.mode("error").parquet(f"{out}/state/values/{version}")
-        values = session.read.parquet(f"{out}/state/values/{version}")
-        sizes = lambda df: {r["pos"]: r["n"] for r in
-                            df.groupBy("pos").agg(F.count(F.lit(1)).alias("n")).collect()}
-        grown = (old_kinds is None or sizes(old_values) != sizes(values) or
-                 [k.kind for k in kinds] != [k.kind for k in schema.collect_kinds(old_kinds)])
-        if grown:
+        kinds = schema.collect_kinds(session.read.parquet(f"{out}/state/kinds/{version}"))
+        values = schema.written_values(wide, kinds, header)
+        if old_values is not None:
+            values = values.join(old_values, ["pos", "value"], "left_anti")
+        values.select("pos", "name", "value").write.mode("error").parquet(f"{out}/state/values/{version}")
+        wide.select(arff.data_line(kinds, header).alias("line")).write.mode("error").parquet(f"{out}/data/{version}")
+        wide.unpersist()
+
+        nominal = [k.pos for k in kinds if k.nominal]
+        values = session.read.parquet(f"{out}/state/values/{version}").where(F.col("pos").isin(nominal))
+        turned = old_kinds is None or old_kinds.where((F.col("kind") == schema.NOMINAL)).select(
+            "pos").distinct().count() < len(nominal)
+        if turned or not values.isEmpty():
+            if old_values is not None:
+                values = values.unionByName(old_values.drop("epoch").where(F.col("pos").isin(nominal)))
             arff.header_lines(session, kinds, schema.with_codes(values), "observations") \
                 .write.mode("error").parquet(f"{out}/header/{version}")
-        wide.select(arff.data_line(kinds, header).alias("line")) \
-            .write.mode("error").parquet(f"{out}/data/{version}")
-        wide.unpersist()
+        commit(session, out, epoch, run)
 
     run_batches(valid, handle, checkpoint)
-    data = one_run_per_epoch(spark.read.parquet(f"{out}/data")).select(
+    data = committed(spark.read.parquet(f"{out}/data"), out).select(
         F.lit("data").alias("section"), "epoch", F.lit(None).cast("int").alias("line_no"), "line")
-    head = one_run_per_epoch(spark.read.parquet(f"{out}/header")).select(
+    head = committed(spark.read.parquet(f"{out}/header"), out).select(
         F.lit("header").alias("section"), "epoch", "line_no", "line")
     return head.unionByName(data)
 

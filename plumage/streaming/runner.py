@@ -3,8 +3,8 @@
 A stateful query runs in ``update`` mode and every micro-batch writes the
 rows it changed to ``out/epoch=N/run=R``, where ``R`` names this start of
 the query.  Nothing is ever overwritten or deleted: a batch replayed after a
-restart writes the same rows again under its own run, and readers take one
-committed run per epoch.  With the checkpoint this gives exactly-once
+restart writes the same rows again under its own run.  A run is committed once
+everything of its epoch is written, and readers take one committed run per epoch.  With the checkpoint this gives exactly-once
 results: a stopped query restarted on the same checkpoint resumes at the
 first unfinished batch.  The current state is, for each key, its row from
 the latest epoch that touched it.
@@ -43,10 +43,11 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 def run_updates(stream: DataFrame, out: str, checkpoint: str, name: str | None = None,
                 until_done: bool = True) -> None:
     """Run a stateful stream in update mode, writing each batch's changed rows per epoch."""
-    run = uuid.uuid4().hex[:12]
+    run = new_run()
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("error").parquet(f"{out}/epoch={epoch}/run={run}")
+        commit(batch.sparkSession, out, epoch, run)
 
     writer = (stream.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -71,10 +72,23 @@ def run_append(stream: DataFrame, out: str, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def one_run_per_epoch(rows: DataFrame) -> DataFrame:
-    """Keep, for every epoch, the rows of one run (replays of an epoch write equal rows)."""
-    chosen = rows.groupBy("epoch").agg(F.max("run").alias("run"))
-    return rows.join(F.broadcast(chosen), ["epoch", "run"]).drop("run")
+def new_run() -> str:
+    """A name for this start of a query; the letter keeps it text when it is read from a path."""
+    return "r" + uuid.uuid4().hex[:12]
+
+
+def commit(spark: SparkSession, out: str, epoch: int, run: str) -> None:
+    """Note that ``run`` has written all of ``epoch`` below ``out``."""
+    spark.range(1).write.mode("error").parquet(f"{out}-commits/epoch={epoch}/run={run}")
+
+
+def committed(rows: DataFrame, out: str) -> DataFrame:
+    """The rows of one committed run for every epoch; what a crash left half written is ignored.
+
+    Replays of an epoch write equal rows, so any committed run will do.
+    """
+    runs = rows.sparkSession.read.parquet(f"{out}-commits").groupBy("epoch").agg(F.max("run").alias("run"))
+    return rows.join(F.broadcast(runs), ["epoch", "run"]).drop("run")
 
 
 def latest_state(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
@@ -83,7 +97,7 @@ def latest_state(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     A ``max_by`` over the epoch, aggregated partially in every task: no sort,
     and a key updated in many epochs costs no more than one updated once.
     """
-    rows = one_run_per_epoch(spark.read.parquet(out))
+    rows = committed(spark.read.parquet(out), out)
     values = [c for c in rows.columns if c not in keys and c != "epoch"]
     picked = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_latest"))
     return picked.select(*keys, *[F.col("_latest")[c].alias(c) for c in values])
