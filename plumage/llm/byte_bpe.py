@@ -24,9 +24,11 @@ from plumage.llm.word_ids import texts_of
 #: The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_WORDS = 400_000
+REMEMBERED_BYTES = 100 << 20
 LONG_WORD = 512
 BATCH_DOCS = 256
 BATCH_WORDS = 50_000
+BATCH_IDS = 500_000
 
 _ENCODE = """
 WITH RECURSIVE state(word, ids) AS (
@@ -61,6 +63,7 @@ class ByteBpe:
         self.irregular = regex.compile(r"\s | \s|^ | $").search
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], np.int64)
         self.known: dict[str, bytes] = {}
+        self.size = 0
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merges = [(self.ranks[t[:i]] << 32 | self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                   for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
@@ -80,8 +83,10 @@ class ByteBpe:
         for at in range(0, len(fresh), BATCH_WORDS):
             part = fresh[at:at + BATCH_WORDS]
             extra.update(zip(part, self._encode_words(part)))
-        if len(self.known) + len(extra) <= REMEMBERED_WORDS:
+        size = sum(map(len, extra)) + sum(map(len, extra.values()))
+        if len(self.known) + len(extra) <= REMEMBERED_WORDS and self.size + size <= REMEMBERED_BYTES:
             self.known.update(extra)
+            self.size += size
             extra = {}
         table = {**self.known, **extra} if extra else self.known
         return [np.frombuffer(b"".join(map(table.__getitem__, words)), "<u4") for words in split]
@@ -145,16 +150,19 @@ class ByteBpe:
         return np.array(ids, "<u4").tobytes()
 
     def decode(self, ids: list[np.ndarray]) -> list[bytes]:
-        """The bytes of each list of ids."""
+        """The bytes of each list of ids; long lists take several queries."""
         lengths = np.array([len(x) for x in ids], np.int64)
-        total = int(lengths.sum())
-        self.db.register("tokens", pa.table({
-            "doc": np.repeat(np.arange(len(ids)), lengths), "position": np.arange(total),
-            "id": np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int64)}))
-        rows = self.db.execute(_DECODE).fetchall()
-        self.db.unregister("tokens")
-        found = {doc: bytes.fromhex(text) for doc, text in rows}
-        return [found.get(i, b"") for i in range(len(ids))]
+        docs = np.repeat(np.arange(len(ids)), lengths)
+        flat = np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int64)
+        found: list[list[bytes]] = [[] for _ in ids]
+        for at in range(0, len(flat), BATCH_IDS):
+            part = flat[at:at + BATCH_IDS]
+            self.db.register("tokens", pa.table({
+                "doc": docs[at:at + BATCH_IDS], "position": np.arange(len(part)), "id": part}))
+            for doc, text in self.db.execute(_DECODE).fetchall():
+                found[doc].append(bytes.fromhex(text))
+            self.db.unregister("tokens")
+        return [b"".join(parts) for parts in found]
 
 
 @lru_cache(maxsize=2)

@@ -3,7 +3,7 @@
 The tokenizers this serves split at white space, and between letters and
 punctuation, before they merge, so a text's ids are the ids of its
 space-separated words in a row.  A worker keeps the ids of the words it meets
-and starts afresh when they become too many.
+and starts afresh when they become too many or too long.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 REMEMBERED_WORDS = 500_000
+#: Text without spaces gives words as long as paragraphs, so their characters and ids are counted too.
+REMEMBERED_BYTES = 100 << 20
 #: A control character set between words, so that their ids can be told apart.
 BORDER = "\x01"
 MARKS = ".,;:!?"
@@ -31,19 +33,22 @@ class WordEncoder:
         if len(self.border) != 1:
             raise ValueError(f"{tokenizer_file} has no token of its own for the border character")
         self.known: dict[str, bytes] = {"": b""}
+        self.size = 0
 
     def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
         """The ids of each text, without special tokens."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {"": b""}
+        if len(self.known) > REMEMBERED_WORDS or self.size > REMEMBERED_BYTES:
+            self.known, self.size = {"": b""}, 0
         fresh = set().union(*split).difference(self.known)
         # Letters and the marks behind them never merge: "word," has the ids of "word" and ",".
         stems = {word: word.rstrip(MARKS) for word in fresh if word[-1] in MARKS}
         stems = {word: stem for word, stem in stems.items() if stem.isalpha()}
         tails = {word[len(stem):] for word, stem in stems.items()}
         whole = list((fresh - stems.keys()).union(stems.values(), tails).difference(self.known))
-        self.known.update(zip(whole, self._encode_words(whole)))
+        found = self._encode_words(whole)
+        self.size += sum(map(len, whole)) + sum(map(len, found))
+        self.known.update(zip(whole, found))
         self.known.update({word: self.known[stem] + self.known[word[len(stem):]] for word, stem in stems.items()})
         for words in split:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
-from plumage.llm import word_ids
+import pytest
+
+from plumage.llm import byte_bpe, word_ids
 
 # Invented texts: marks, digits, accents, control characters and the names of special tokens.
 TEXTS = ["", "  \t x y\r\n", "a\x01b c", "\x01", "\x01\x01 x", "<|endoftext|> a<|startoftext|>",
@@ -19,3 +21,29 @@ def test_ids_equal_the_tokenizer(monkeypatch):
     for _ in range(2):
         assert [ids.tolist() for ids in words.encode(TEXTS)] == expected
     assert [ids.tolist() for text in TEXTS for ids in words.encode([text])] == expected
+
+
+def test_memory_stays_bounded_without_spaces(monkeypatch):
+    """Texts in a script without spaces are one long word each; they must not pile up."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(word_ids, "REMEMBERED_BYTES", 200_000)
+    words = word_ids.WordEncoder(os.path.join(folder, "word_bpe_49k.json"))
+    for i in range(40):
+        texts = ["".join(chr(0x4E00 + (i * 97 + j * k) % 5000) for j in range(2000)) for k in range(1, 5)]
+        for text, ids in zip(texts, words.encode(texts)):
+            assert ids.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert sum(map(len, words.known)) + sum(map(len, words.known.values())) < 400_000
+
+
+def test_very_long_texts_decode():
+    """Millions of ids pass through the decoder's limited memory, one text spanning several queries."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    codec = byte_bpe.ByteBpe(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    texts = ["the größe of it 日本 " * 500_000, "", "short"]
+    ids = codec.encode(texts)
+    assert len(ids[0]) >= 4_000_000
+    assert codec.decode(ids) == [text.encode() for text in texts]
