@@ -74,6 +74,12 @@ def sql_counted(c: str) -> str:
     return f"nullif(greatest({sql_lenient_count(c)}, -1), -1)"
 
 
+def sql_found(c: str) -> str:
+    """1 where the species was found (``X``, or a count above 0), 0 where not, null for missing or negative cells."""
+    return (f"CASE WHEN {sql_is_missing(c)} OR {sql_lenient_count(c)} < 0 THEN CAST(NULL AS INT) "
+            f"WHEN {c} = 'X' OR {sql_lenient_count(c)} > 0 THEN 1 ELSE 0 END")
+
+
 def sql_present_value(c: str) -> str:
     """The trimmed text of a present cell, null for a missing one."""
     return f"CASE WHEN {sql_is_missing(c)} THEN CAST(NULL AS STRING) ELSE {sql_trim(c)} END"

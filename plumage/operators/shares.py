@@ -15,6 +15,8 @@ broadcast back to it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,24 +56,36 @@ def melt_counts(df: DataFrame, group: Column | str, measures: list[str],
     return long.where(F.col("n") >= 0).select(*id_cols, "measure", "grp", F.col("n").cast("int"))
 
 
-def group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:
-    """Sum of non-negative lenient counts per (measure, grp).
+def block_aggregates(df: DataFrame, group: Column, measures: list[str],
+                     aggregates: dict[str, Callable[[str], str]]) -> DataFrame:
+    """Aggregates of every measure's cells per group: ``measure, grp`` and one column per aggregate.
 
-    A (measure, grp) row exists when at least one of its counts is not
-    negative; its ``n`` may be 0.  Columns: ``measure, grp, n`` (bigint).
+    ``aggregates`` maps a column name to SQL text made from the SQL of a cell.
+    Measures are aggregated side by side in blocks of ``BLOCK_WIDTH``.
     """
     measures = check_measures(df, measures)
     width = min(BLOCK_WIDTH, len(measures))
     blocks = ", ".join(f"array({', '.join(map(quote_ident, measures[at:at + width]))})"
                        for at in range(0, len(measures), width))
-    sums = (df.select(_as_col(group).alias("grp"), F.expr(f"posexplode(array({blocks}))").alias("_block", "_cells"))
-            .groupBy("grp", "_block").agg(*[F.expr(f"sum({sql_counted(f'get(_cells, {i})')}) AS _{i}")
-                                            for i in range(width)]))
-    long = ", ".join(f"struct({i} AS _i, _{i} AS n)" for i in range(width))
+    wide = (df.select(group.alias("grp"), F.expr(f"posexplode(array({blocks}))").alias("_block", "_cells"))
+            .groupBy("grp", "_block").agg(*[F.expr(f"{sql(f'get(_cells, {i})')} AS _{name}{i}")
+                                            for i in range(width) for name, sql in aggregates.items()]))
+    long = ", ".join(f"struct({i} AS _i, {', '.join(f'_{name}{i} AS {name}' for name in aggregates)})"
+                     for i in range(width))
     # The last block may be short; its spare places have no measure.
     measure = F.expr(f"get(array({', '.join(map(sql_str, measures))}), _block * {width} + _i)").alias("measure")
-    return (sums.select("grp", "_block", F.expr(f"inline(array({long}))")).where("n IS NOT NULL")
-            .select(measure, "grp", "n").where("measure IS NOT NULL"))
+    return (wide.select("grp", "_block", F.expr(f"inline(array({long}))"))
+            .select(measure, "grp", *aggregates).where("measure IS NOT NULL"))
+
+
+def group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:
+    """Sum of non-negative lenient counts per (measure, grp).
+
+    A (measure, grp) row exists when at least one of its counts is not
+    negative; its ``n`` may be 0.  Columns: ``measure, grp, n`` (bigint).
+    """
+    counts = {"n": lambda cell: f"sum({sql_counted(cell)})"}
+    return block_aggregates(df, _as_col(group), measures, counts).where("n IS NOT NULL")
 
 
 def keyed_group_counts(df: DataFrame, group: Column | str, measures: list[str]) -> DataFrame:

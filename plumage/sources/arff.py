@@ -218,8 +218,10 @@ def read_cells(lines: DataFrame, header: ArffHeader, keep: tuple[str, ...] = ())
     n = len(header.attributes)
     tokens = data_lines(lines).select(*keep, "line", cells("line").alias("_c"))
     wrong_width = sql_str(f"ARFF row does not have {n} cells: ")
+    # Spark may check a row before it drops it, so lines without data pass here.
+    has_data = r"NOT (line RLIKE r'\A\s*\z' OR startswith(line, '%'))"
     return tokens.selectExpr(*[quote_ident(k) for k in keep], (
-        f"CASE WHEN size(_c) <> {n} THEN raise_error(concat({wrong_width}, line)) "
+        f"CASE WHEN size(_c) <> {n} AND {has_data} THEN raise_error(concat({wrong_width}, line)) "
         f"ELSE transform(_c, x -> {sql_cell_value('x')}) END AS cells"))
 
 
