@@ -111,6 +111,7 @@ def _draws(ds: ChecklistDataset) -> DataFrame:
 # --- forests -------------------------------------------------------------
 
 def _encoded(ds: ChecklistDataset, seed: int = sampling.SPLIT_SEED):
+    checkpoint_dir(ds.spark)
     header = _header(ds)
     typed = arff.read_arff(ds.arff_data, header, keep=("file_name", "line_no"))
     enc, feats, n_classes, bins = forest.encode(typed, header, LABEL, exclude=(ID,),
@@ -167,25 +168,27 @@ def train_forest_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forest_from_bags(spark: SparkSession, folder: str) -> DataFrame:
-    """One tree per bootstrapped bag, as the two-stage procedure does; scored by the mean vote."""
+    """One tree per bootstrapped bag, as the two-stage procedure does; scored by the mean vote.
+
+    How often each tree drew a row is the row's weight for that tree, so features are written once,
+    whatever the number of trees and draws.
+    """
     ds = ChecklistDataset(spark, folder)
-    checkpoint_dir(spark)
     enc, feats, bins = _encoded(ds)
-    enc = enc.checkpoint()
-    # Rows without a label take part in the draws and drop out afterwards.
-    drawn_rows = _draws(ds).join(enc.select("file_name", "line_no", "label", "features"), ["file_name", "line_no"])
-    # Draws are written once, one folder per tree, so each fit reads only its own bag.
-    out = scratch_path(spark, "bootstrap-draws")
-    drawn_rows.select("tree_id", "label", "features").write.partitionBy("tree_id").parquet(out)
-    drawn = spark.read.parquet(out)
-    sizes = {r[0]: r[1] for r in drawn.groupBy("tree_id").count().collect()}
+    drawn = _draws(ds).groupBy("file_name", "line_no").agg(F.array(
+        *[F.count(F.when(F.col("tree_id") == t, 1)).cast("double") for t in range(N_TREES)]).alias("weights"))
+    out = scratch_path(spark, "weighted-rows")
+    # Rows without a label take part in the draws and drop out here.
+    enc.join(drawn, ["file_name", "line_no"], "left").write.parquet(out)
+    rows = spark.read.parquet(out)
+    sizes = rows.agg(*[F.sum(F.get("weights", t)) for t in range(N_TREES)]).first()
     trees = []
-    for t in range(N_TREES):
-        if not sizes.get(t):
+    for t, size in enumerate(sizes):
+        if not size:
             raise ValueError(f"the bag of tree {t} is empty")
-        trees.append(forest.train_tree(drawn.where(F.col("tree_id") == t), len(feats), bins,
-                                       seed=1000 + t).trees[0])
-    votes = forest.predict_per_tree(trees, enc.where(F.col("is_test")), ID)
+        bag = rows.withColumn("weight", F.get("weights", t)).where("weight > 0")
+        trees.append(forest.train_tree(bag, len(feats), bins, seed=1000 + t, draws=int(size)).trees[0])
+    votes = forest.predict_per_tree(trees, rows.where(F.col("is_test")), ID)
     return vote_files.average_votes(votes, n_trees=N_TREES)
 
 

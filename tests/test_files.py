@@ -8,6 +8,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from plumage.functions.csv_text import sql_is_closed, sql_quoted_fields
@@ -212,3 +213,17 @@ def test_kinds_of_string_columns_print_as_text(spark):
     df = spark.createDataFrame([("007", "007")], "a string, b string")
     line = arff.data_line([ColumnKind(1, "a", "numeric"), ColumnKind(2, "b", "string")])
     assert df.select(line).first()[0] == "7,007"
+
+
+def test_draws_as_weights_grow_the_same_tree(spark):
+    """A row drawn three times weighs as much as three copies, for splits and for the size of leaves."""
+    rows = [(float(i), float(i % 7), float(i > 40 or i % 7 == 3), 1 + i % 3) for i in range(120)]
+    once = spark.createDataFrame(rows, "a double, b double, label double, weight int").withColumn(
+        "features", array_to_vector(F.array("a", "b"))).withColumn("weight", F.col("weight").cast("double")).coalesce(1)
+    copies = once.withColumn("copy", F.explode(F.expr("sequence(1, int(weight))"))).drop("weight")
+    draws = copies.count()
+    weighted = forest.train_tree(once, 2, 200, min_leaf_rows=12, draws=draws).trees[0]
+    repeated = forest.train_tree(copies, 2, 200, min_leaf_rows=12).trees[0]
+    assert weighted.numNodes == repeated.numNodes > 3
+    predict = lambda tree: [r.prediction for r in tree.transform(once).orderBy("a").collect()]
+    assert predict(weighted) == predict(repeated)
