@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from plumage.plans import checklists, conversion, models
+from plumage.plans import checklists, conversion, models, surveys
 from plumage.session import scratch_path
 from plumage.sources import arff
 from plumage.streaming.jobs import arff_append_stream
@@ -184,6 +184,19 @@ def test_label_classes_and_votes(spark, small_dir, export):
     assert [t.tree_id for t in trees] == list(range(10)) and all(t.num_nodes >= 1 for t in trees)
 
 
+def test_occurrence_at_equal_effort(spark, small_dir, export):
+    header, rows = export
+    state, month, label = map(header.names().index, ("STATE_PROVINCE", "MONTH", LABEL))
+    found = defaultdict(list)
+    for row in rows:
+        if row[label] is not None:
+            found[row[state], None if row[month] is None else float(row[month])].append(row[label] != "0")
+    result = surveys.occurrence_at_equal_effort(spark, small_dir, n_trees=3).collect()
+    assert {(r.STATE_PROVINCE, r.MONTH): (r.n_checklists, r.pct_found) for r in result} == {
+        group: (len(f), pytest.approx(100 * sum(f) / len(f))) for group, f in found.items()}
+    assert all(0 <= r.pct_expected <= 100 for r in result)
+
+
 def test_score_and_vote_lines(spark, small_dir):
     votes = defaultdict(list)
     clean = Counter()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from plumage.plans import checklists, conversion, models
+from plumage.plans import checklists, conversion, models, surveys
 
 JOBS = [checklists.species_state_shares, checklists.latest_revision_state_shares,
         checklists.species_shares_by_county, checklists.cell_value_profile,
@@ -12,7 +12,8 @@ JOBS = [checklists.species_state_shares, checklists.latest_revision_state_shares
         checklists.split_csv_fields, conversion.infer_column_kinds_table,
         conversion.merge_column_kinds_by_file, conversion.nominal_value_domains,
         conversion.approx_nominal_domain_sizes, models.read_arff_dataset, models.tree_bags,
-        models.bag_bootstrap, models.average_saved_votes, models.saved_votes_accuracy]
+        surveys.species_cooccurrence, surveys.observer_effort_profile, surveys.species_monthly_frequency,
+        surveys.checklist_revision_changes, models.forest_size_curve, models.bag_bootstrap, models.average_saved_votes, models.saved_votes_accuracy]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)

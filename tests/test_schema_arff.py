@@ -56,12 +56,12 @@ def test_merge_kinds_and_domains(spark):
     assert bits == "11110110110"
     with pytest.raises(ValueError):
         schema.merge_kinds(kinds_of("101"), kinds_of("1010"))
-    a = spark.createDataFrame([(1, "city", v, 0) for v in ["INNER_CITY", "TOWN", "RURAL", "SUBURBAN"]],
+    a = spark.createDataFrame([(1, "habitat", v, 0) for v in ["marsh", "Reed bed", "dune", "Shore"]],
                               "pos int, name string, value string, code int")
-    b = spark.createDataFrame([(1, "city", v, 0) for v in ["901", "801", "855", "832"]],
+    b = spark.createDataFrame([(1, "habitat", v, 0) for v in ["31", "12", "7", "204"]],
                               "pos int, name string, value string, code int")
     united = [r.value for r in schema.merge_domains(a, b).orderBy("code").collect()]
-    assert united == ["801", "832", "855", "901", "INNER_CITY", "RURAL", "SUBURBAN", "TOWN"]
+    assert united == ["12", "204", "31", "7", "Reed bed", "Shore", "dune", "marsh"]
 
 
 def test_codes_match_window_ranking(spark):
@@ -115,11 +115,11 @@ def test_arff_reader_rejects_bad_rows(spark):
 
 
 def test_header_parse_keeps_declared_order():
-    h = arff.parse_header(["% c", "@relation 'r x'", "@attribute sex {FEMALE,MALE}",
-                           "@attribute city {INNER_CITY,TOWN,RURAL,SUBURBAN}",
+    h = arff.parse_header(["% c", "@relation 'r x'", "@attribute moult {none,partial}",
+                           "@attribute habitat {shore,MARSH,dune}",
                            "@attribute 'New Col' {'a b','c\\'d'}", "@attribute n REAL", "@data"])
     assert h.relation == "r x"
-    assert h.attribute("city").values == ("INNER_CITY", "TOWN", "RURAL", "SUBURBAN")
+    assert h.attribute("habitat").values == ("shore", "MARSH", "dune")
     assert h.attribute("New Col").values == ("a b", "c'd")
     assert not h.attribute("n").nominal
 
