@@ -6,9 +6,11 @@ joined; length, position and a bucketed comparison of the whole sets discard
 most candidates, and each remaining pair is verified once on the full sets.
 
 Copies have one node (a digest of the set).  Large groups of near copies would
-still give a quadratic number of pairs, so every node is first verified against
-one central member of its neighbourhood; after that only pairs between
-different components can add anything, and all of those are verified.
+still give a quadratic number of pairs, so every node is first compared with
+one central member of its neighbourhood, then with the centres of other large
+groups, until that links nothing more.  After that only pairs between
+different components can add anything, and all of those are verified.  No pair
+is verified twice.
 """
 
 from __future__ import annotations
@@ -32,6 +34,12 @@ CELLS = 1 << 21
 SLICES = 32
 BUCKETS = 32
 SPLIT_ABOVE = 20_000
+#: Bits in one row of Spark's bitmap functions.
+BITMAP = 1 << 15
+#: About how many sets are compared with one centre in one group.
+GROUP = 2_000
+#: Links that make a node the centre of a group whose strays are compared with it first.
+HUB = 8
 
 
 def ngram_set(text: str | None, words: int) -> np.ndarray:
@@ -179,45 +187,123 @@ def _may_match(x: str, y: str, percent: int) -> Column:
             & ((100 + percent) * F.least(*left) >= percent * (size[0] + size[1])))
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Those pairs ``x, y`` of nodes whose whole sets reach the threshold."""
-    about = nodes.select("node", "n_shingles", "buckets")
+def _marked_cells(ids: DataFrame) -> np.ndarray:
+    """A bitmap over hash cells of the ``doc_id`` values in ``ids``, about 16 bits for each and at most 16 MB."""
+    cells = 1 << min(max(16 * ids.count(), 1 << 16).bit_length(), 27)
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(cells)) + 1
+    parts = ids.groupBy(F.bitmap_bucket_number(cell).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(cell)).alias("bits"))
+    marked = np.zeros((-(-cells // BITMAP), BITMAP // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        marked[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return marked.reshape(-1)
+
+
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x, y`` whose bucket counts leave the threshold possible, with a document of each as ``dx, dy``."""
     for side in ("x", "y"):
-        pairs = pairs.join(about.select(F.col("node").alias(side), F.col("n_shingles").alias(f"n{side}"),
-                                        F.col("buckets").alias(f"b{side}")), side)
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("first_doc").alias(f"d{side}"), F.col(
+            "n_shingles").alias(f"n{side}"), F.col("buckets").alias(f"b{side}")), side)
     # Sets that differ by d n-grams in their bucket counts differ by at least d n-grams.
     apart = F.aggregate(F.zip_with("bx", "by", lambda a, b: F.abs(a - b).cast("long")), F.lit(0).cast("long"),
                         lambda total, d: total + d)
     both = F.col("nx") + F.col("ny")
-    pairs = written(pairs.where((100 + percent) * (both - apart) >= 2 * percent * both).select("x", "y"), "pairs")
-    needed = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct()
-    wanted = nodes.join(needed, "node").select("node", "first_doc")
-    bits = np.zeros(CELLS, bool)
-    for row in wanted.select(F.pmod(F.xxhash64("first_doc"), F.lit(CELLS)).alias("c")).distinct().toLocalIterator():
-        bits[row["c"]] = True
-    needed_cells = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    return pairs.where((100 + percent) * (both - apart) >= 2 * percent * both).select("x", "y", "dx", "dy")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those pairs of ``_plausible`` whose whole sets reach the threshold, as ``x, y``.
+
+    The sets of all ``x`` paired with one ``y`` stream past the set of ``y``.
+    A ``y`` with many partners has them spread over several groups.
+    """
+    groups = pairs.groupBy("y", "dy").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    members = pairs.join(groups.select("y", "parts"), "y").select(
+        F.col("dx").alias("doc_id"), "y", F.pmod(F.xxhash64("x"), F.col("parts")).cast("int").alias("part"), "x")
+    centres = groups.select(F.col("dy").alias("doc_id"), "y", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias(
+        "part"), F.lit(None).cast("binary").alias("x"))
+    places = written(members.unionByName(centres), "compared-sets")
+    marked = docs.sparkSession.sparkContext.broadcast(_marked_cells(places.select("doc_id").distinct()))
 
     def sets(batches):
-        marked = np.unpackbits(needed_cells.value).astype(bool)
+        bits = marked.value
         for batch in batches:
-            part = batch.filter(pa.array(marked[batch.column(2).to_numpy()]))
+            cell = batch.column(2).to_numpy() & (8 * len(bits) - 1)
+            part = batch.filter(pa.array((bits[cell >> 3] >> (cell & 7) & 1).astype(bool)))
             for ids, found in _sets([part], words):
-                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                values = pa.array(np.concatenate([*found, np.empty(0, np.int64)]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([_digest(s) for s in found], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), values), pa.array(ids, pa.int64())],
-                    ["node", "ngrams", "doc_id"])
-
-    sets_of = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(CELLS)).alias("cell")).mapInArrow(
-        sets, "node binary, ngrams array<bigint>, doc_id bigint")
-    sets_of = written(sets_of.join(wanted.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi")
-                      .drop("doc_id"), "ngram-sets")
+                    pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "ngrams"])
+
+    def compare(batches):
+        centre = np.empty(0, np.int64)
+        for batch in batches:
+            near = []
+            for x, y, data in zip(*(batch.column(i) for i in range(3))):
+                ngrams = np.frombuffer(data.as_buffer(), np.int64)
+                if not x.is_valid:
+                    centre = ngrams.copy()
+                    continue
+                common = len(np.intersect1d(centre, ngrams, assume_unique=True))
+                if 100 * common >= percent * (len(centre) + len(ngrams) - common):
+                    near.append((x.as_py(), y.as_py()))
+            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in near], pa.binary()) for i in (0, 1)], ["x", "y"])
+
+    # The low bits of this hash are the cell in a bitmap of any size.
+    sets_of = docs.select("doc_id", "text", F.xxhash64("doc_id")).mapInArrow(sets, "doc_id bigint, ngrams binary")
+    placed = sets_of.join(places, "doc_id").select("x", "y", "ngrams", "part")
+    return placed.repartition("y", "part").sortWithinPartitions("y", "part", F.col("x").asc_nulls_first()).mapInArrow(
+        compare, "x binary, y binary")
+
+
+def _centres(entries: DataFrame, rank: Column) -> DataFrame:
+    """For every n-gram of ``entries`` the node with the least ``rank``."""
+    columns = ("node", "size", "position", "root")
+    return entries.groupBy("token").agg(F.min(F.struct(rank.alias("r"), *columns)).alias("c")).select(
+        "token", *[F.col(f"c.{n}").alias(f"c_{n}") for n in columns])
+
+
+def _centre_pairs(entries: DataFrame, centres: DataFrame, tried: DataFrame | None, percent: int) -> DataFrame:
+    """``x, y``: every node beside the centre it shares most n-grams with, of another component and not yet tried."""
+    near = entries.join(centres, "token").where((F.col("root") != F.col("c_root")) & _may_match("", "c_", percent))
+    near = _new_pairs(near.groupBy(F.col("node").alias("x"), F.col("c_node").alias("y")).count(), tried)
+    return near.groupBy("x").agg(F.max(F.struct("count", "y")).alias("best")).select("x", F.col("best.y").alias("y"))
+
+
+def _new_pairs(pairs: DataFrame, tried: DataFrame | None) -> DataFrame:
+    """``pairs`` without those compared before, in either order."""
+    if tried is None:
+        return pairs
+    seen = tried.select("x", "y").unionByName(tried.select(F.col("y").alias("x"), F.col("x").alias("y")))
+    return pairs.join(seen, ["x", "y"], "left_anti")
+
+
+def _placed(entries: DataFrame, links: DataFrame) -> DataFrame:
+    """``entries`` with the ``root`` of each node's component and its number of ``links``."""
+    degrees = links.select(F.explode(F.array("x", "y")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    about = written(connected_components(links).join(degrees, "node"), "placed-nodes")
+    return entries.join(about, "node", "left").withColumn(
+        "root", F.coalesce("root", "node")).withColumn("links", F.coalesce("links", F.lit(0)))
+
+
+def _pairs_across(placed: DataFrame, percent: int) -> DataFrame:
+    """All pairs ``x, y`` of nodes in different components that share an n-gram where a match is possible."""
+    # A member can only match sets up to the size that its place in the order leaves room for.
+    reach = (100 + percent) * (F.col("size") - F.col("position")) / percent - F.col("size")
+    groups = placed.groupBy("token", "root").agg(
+        F.min("size").alias("low"), F.max("size").alias("high"), F.max(reach).alias("reach"), F.count("*").alias("n"))
+    x, y = (groups.select("token", *[F.col(c).alias(f"{side}_{c}") for c in groups.columns[1:]]) for side in "xy")
+    # The smaller group is x, so that few rows are made before the filters of the second join apply.
+    across = x.join(y, "token").where(
+        "x_n < y_n OR (x_n = y_n AND x_root < y_root)").where("x_root <> y_root").where(
+        "x_reach >= y_low AND y_reach >= x_low").where(
+        f"100 * x_high >= {percent} * y_low AND 100 * y_high >= {percent} * x_low").select("token", "x_root", "y_root")
+    across = written(across, "open-groups")
     for side in ("x", "y"):
-        pairs = pairs.join(sets_of.select(F.col("node").alias(side), F.col("ngrams").alias(f"s{side}")), side)
-    common = F.size(F.array_intersect("sx", "sy"))
-    return pairs.withColumn("common", common).where(
-        100 * F.col("common") >= percent * (F.size("sx") + F.size("sy") - F.col("common"))).select("x", "y")
+        member = placed.select("token", F.col("root").alias(f"{side}_root"), *[
+            F.col(n).alias(f"{side}_{n}") for n in ("node", "size", "position")])
+        across = across.join(member, ["token", f"{side}_root"])
+    return across.where(_may_match("x_", "y_", percent)).select(
+        F.col("x_node").alias("x"), F.col("y_node").alias("y")).distinct()
 
 
 def group_similar(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -239,35 +325,24 @@ def group_similar(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT
     entries = written(entries.where("a < b OR salt > 0").select("token", "node", "size", "position").distinct(),
                       "shared-ngrams")
 
-    centre = entries.groupBy("token").agg(F.min(F.struct(
-        (F.col("position") / F.col("size")).alias("r"), "node", "size", "position")).alias("c")).select(
-        "token", *[F.col(f"c.{n}").alias(f"c_{n}") for n in ("node", "size", "position")])
-    near = entries.join(centre, "token").where((F.col("node") != F.col("c_node")) & _may_match("", "c_", percent))
-    near = near.groupBy("node", "c_node").count().groupBy("node").agg(
-        F.max(F.struct("count", "c_node")).alias("best")).select(F.col("node").alias("x"), F.col("best.c_node").alias("y"))
-    links = written(_verified(near, nodes, docs, words, percent), "similar")
-
-    roots = connected_components(links)
-    placed = entries.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("token").agg(F.min("root").alias("a"), F.max("root").alias("b")).where("a < b")
-    placed = written(placed.join(mixed.select("token"), "token", "left_semi"), "open-ngrams")
-    # A member can only match sets up to the size that its place in the order leaves room for.
-    reach = (100 + percent) * (F.col("size") - F.col("position")) / percent - F.col("size")
-    groups = placed.groupBy("token", "root").agg(
-        F.min("size").alias("low"), F.max("size").alias("high"), F.max(reach).alias("reach"), F.count("*").alias("n"))
-    x, y = (groups.select("token", *[F.col(c).alias(f"{side}_{c}") for c in groups.columns[1:]]) for side in "xy")
-    # The smaller group is x, so that few rows are made before the filters of the second join apply.
-    across = x.join(y, "token").where(
-        "x_n < y_n OR (x_n = y_n AND x_root < y_root)").where("x_root <> y_root").where(
-        "x_reach >= y_low AND y_reach >= x_low").where(
-        f"100 * x_high >= {percent} * y_low AND 100 * y_high >= {percent} * x_low").select("token", "x_root", "y_root")
-    for side in ("x", "y"):
-        member = placed.select("token", F.col("root").alias(f"{side}_root"), *[
-            F.col(n).alias(f"{side}_{n}") for n in ("node", "size", "position")])
-        across = across.join(member, ["token", f"{side}_root"])
-    across = across.where(_may_match("x_", "y_", percent)).select(
-        F.col("x_node").alias("x"), F.col("y_node").alias("y")).distinct()
-    links = links.unionByName(_verified(across, nodes, docs, words, percent))
+    placed = entries.withColumn("root", F.col("node"))
+    tried = written(_plausible(_centre_pairs(
+        placed, _centres(placed, F.col("position") / F.col("size")), None, percent), nodes, percent), "pairs")
+    links = written(_verified(tried, docs, words, percent), "similar")
+    while True:
+        placed = _placed(entries, links)
+        # A node with many links is the likeliest original of its copies, so those that missed it are compared with it.
+        hubs = written(_centres(placed.where(F.col("links") >= HUB), -F.col("links")), "centres")
+        near = written(_plausible(_centre_pairs(placed, hubs, tried, percent), nodes, percent), "pairs")
+        if near.isEmpty():
+            break
+        found, tried = written(_verified(near, docs, words, percent), "similar"), tried.unionByName(near)
+        if found.isEmpty():
+            break
+        links = links.unionByName(found)
+    across = written(_plausible(_new_pairs(_pairs_across(placed, percent), tried), nodes, percent), "pairs")
+    if not across.isEmpty():
+        links = links.unionByName(_verified(across, docs, words, percent))
 
     first = nodes.select("node", "first_doc")
     for side in ("x", "y"):
