@@ -231,8 +231,8 @@ def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
             cell = batch.column(2).to_numpy() & (8 * len(bits) - 1)
             part = batch.filter(pa.array((bits[cell >> 3] >> (cell & 7) & 1).astype(bool)))
             for ids, found in _sets([part], words):
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids, pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], ["doc_id", "ngrams"])
+                packed = pa.array([s.tobytes() for s in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), packed], ["doc_id", "ngrams"])
 
     def compare(batches):
         centre = np.empty(0, np.int64)

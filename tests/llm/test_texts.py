@@ -118,6 +118,17 @@ def test_near_copy_of_many_exact_copies_keeps_its_link(spark, monkeypatch):
     assert found == {i: i - i % 25 for i in range(len(texts))}
 
 
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    compared, verify = [], ngram_join._verified
+    monkeypatch.setattr(ngram_join, "GROUP", 20)
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *a: compared.append(pairs.count()) or verify(pairs, *a))
+    # Made-up texts that each change one word of the same 100.
+    texts = [" ".join(f"w{k}" if k != i else "changed" for k in range(100)) for i in range(5, 95)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.component_id for r in ngram_join.group_similar(table).collect()}
+    assert found == {0} and sum(compared) <= 4 * len(texts)
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     (a, near_a), (b, _), (c, _) = _near_copies(["a", "b", "c"])
     rows = [(1, a), (1, a), (1, b), (2, near_a), (3, ""), (3, ""), (None, c), (None, near_a)]
