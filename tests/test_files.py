@@ -94,6 +94,16 @@ def test_long_value_sets_stay_on_the_executors(spark):
     arff.require_declared(arff.read_arff(data.limit(1), short), short, declared)
 
 
+def test_declared_values_leave_their_line_behind(spark):
+    lines = spark.createDataFrame([("h", 1, "@attribute id {a,b}")], "file_name string, line_no int, line string")
+    declared = arff.declared_values(lines)
+    assert sorted(map(tuple, declared.collect())) == [("id", "a", 0), ("id", "b", 1)]
+    plan = declared._jdf.queryExecution().optimizedPlan().toString()
+    spread = plan[plan.index("Generate posexplode"):].split("\n")
+    # Neither the rows that the values are spread to nor the expressions above them hold the line.
+    assert "line#" not in plan[:plan.index("Generate posexplode")] + spread[0]
+
+
 def test_vote_files_round_trip(spark):
     rows = [(t, i, float((i * t) % 3), float(i % 3)) for t in range(3) for i in range(200)]
     df = spark.createDataFrame(rows, "tree_id int, row_id long, prediction double, label double").repartition(7)
