@@ -207,6 +207,18 @@ def test_forest_run_from_plain_files(spark, small_dir):
     assert all(0 <= r.mean_prediction < len(codes) for r in scores)
 
 
+def test_forest_run_with_many_classes(spark, tmp_path):
+    names, n = tmp_path / "names", 70
+    names.write_text("SIZE,SEEN\n")
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "a.csv").write_text("".join(f"{i % n},v{i % n}\n" for i in range(6 * n)))
+    scores = files.forest_from_files(spark, str(tmp_path / "csv"), str(names), str(tmp_path / "out"), total_rows=6 * n,
+                                     bag_rows=3 * n, test_rows=n, n_trees=2, label="SEEN").collect()
+    assert len(scores) > n / 2 and all(r.n_votes == 2 for r in scores)
+    codes = {v: i for i, v in enumerate(sorted(f"v{i}" for i in range(n)))}
+    assert all(r.label == codes[f"v{(r.line_no - 1) % n}"] for r in scores)
+
+
 def test_importance_laws(spark, small_dir):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.01")
     rows = {r.attribute: r.importance for r in models.forest_feature_importance(spark, folder).collect()}
