@@ -14,8 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumage.functions.cells import (has_lower_case, quote_ident, split_fields, sql_non_numeric,
-                                     sql_present_value, sql_str)
+from plumage.functions.cells import (has_lower_case, quote_ident, split_fields, sql_long_cells,
+                                     sql_non_numeric, sql_present_value, sql_str)
 from plumage.operators import schema, shares
 from plumage.operators.validation import quarantine
 from plumage.functions.cells import field_count
@@ -111,10 +111,10 @@ def nominal_domains_stream(spark: SparkSession, folder: str, out: str, checkpoin
     ds = ChecklistDataset(spark, folder)
     cols = ds.observation_columns()
     rows = stream_table(spark, f"{ds.folder}/checklist_rows.parquet", max_files_per_trigger)
-    cells = ", ".join(f"struct({sql_str(c)} AS name, {sql_present_value(quote_ident(c))} AS value)"
-                      for c in cols)
-    values = rows.select(F.col(LOAD_TIME_COLUMN), F.expr(f"inline(array({cells}))")) \
-        .where(F.col("value").isNotNull())
+    names = f"array({', '.join(map(sql_str, cols))})"
+    values = rows.select(F.col(LOAD_TIME_COLUMN), F.expr(sql_long_cells(cols))).select(
+        LOAD_TIME_COLUMN, F.expr(f"get({names}, pos) AS name"),
+        F.expr(f"{sql_present_value('col')} AS value")).where(F.col("value").isNotNull())
     state = values.groupBy("name", "value").agg(F.min(LOAD_TIME_COLUMN).alias("first_loaded"))
     run_updates(state, out, checkpoint)
     current = latest_state(spark, out, ["name", "value"])
