@@ -130,3 +130,16 @@ def test_long_and_empty_arff_cells(spark):
     found = [r[0] for r in rows.select(arff.cells("line")).collect()]
     assert found == [[long, "2"], ["", "a"], ["a", "", ""], ["7"]]
     assert rows.where("line = '7'").select(arff.first_cell_id("line")).first()[0] == 7
+
+
+def test_cell_rules_are_compiled_once_for_all_columns(spark):
+    columns = [f"Species_{i}" for i in range(20)] + [f"PLACE_{i}" for i in range(20)]
+    table = spark.createDataFrame([("1 ",) * 40, ("?",) * 40, ("x",) * 40], ", ".join(f"{c} string" for c in columns))
+    kinds = schema.collect_kinds(schema.infer_kinds(table, columns))
+    assert all(k.nominal for k in kinds)
+    values = schema.nominal_values(table, kinds)
+    assert {(r.pos, r.name, r.value) for r in values.collect()} == {
+        (i + 1, c, v) for i, c in enumerate(columns) for v in ("1", "x")}
+    for result in (schema.infer_kinds(table, columns), values, schema.approx_domain_sizes(table, kinds),
+                   schema.cell_profile(table, columns), schema.apply_kinds(table, kinds)):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") < 10
