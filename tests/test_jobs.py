@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
+from plumage.operators import forest
 from plumage.plans import checklists, conversion, models, surveys
 from plumage.session import scratch_path
 from plumage.sources import arff
@@ -197,6 +198,13 @@ def test_occurrence_at_equal_effort(spark, small_dir, export):
     assert all(0 <= r.pct_expected <= 100 for r in result)
 
 
+def test_large_forest_does_not_split_lines_again(spark, small_dir, monkeypatch):
+    read, fit = [], forest.train_forest
+    monkeypatch.setattr(forest, "train_forest", lambda train, *given: read.extend(train.inputFiles()) or fit(train, *given))
+    surveys.occurrence_at_equal_effort(spark, small_dir, n_trees=1)
+    assert read and not any("arff_data_lines" in name for name in read)
+
+
 def test_score_and_vote_lines(spark, small_dir):
     votes = defaultdict(list)
     clean = Counter()
