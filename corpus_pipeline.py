@@ -14,7 +14,7 @@ from plumage.llm.ngram_join import group_similar
 from plumage.llm.packing import pack_documents
 from plumage.llm.quality_votes import score_quality
 from plumage.llm.rule_ensemble import fit_rules
-from plumage.llm.tables import written
+from plumage.llm.tables import passing_tables, written
 from plumage.llm.text_stats import STATS, with_text_stats
 
 
@@ -64,8 +64,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table; each result is written and read again."""
+    """Apply all stages to the ``documents`` table; each result is written and read again.
+
+    What a stage wrote on its way is removed once its result is there.
+    """
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, folder), name.replace(" ", "-"))
+        with passing_tables():
+            docs = written(stage(spark, docs, folder), name.replace(" ", "-"), keep=True)
     return docs
