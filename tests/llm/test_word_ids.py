@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from plumage.llm import byte_bpe, word_ids
@@ -23,6 +24,23 @@ def test_ids_equal_the_tokenizer(monkeypatch):
     assert [ids.tolist() for text in TEXTS for ids in words.encode([text])] == expected
 
 
+def test_plain_words_skip_the_full_tokenizer(monkeypatch):
+    """Only words that need a normal form or splitting take the slow way; the ids stay those of the whole text."""
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(word_ids, "GROUP_BYTES", 50)
+    words = word_ids.WordEncoder(os.path.join(folder, "word_bpe_49k.json"))
+    slow, ids_of = [], words._ids
+    monkeypatch.setattr(words, "_ids", lambda text, tokenizer=None: (
+        slow.append(text) if tokenizer in (None, words.tokenizer) else None, ids_of(text, tokenizer))[1])
+    texts = ["Größe ÀÉÎ Ærøÿ, straße### naïve*** x", "Größe x\nÇa!", None, "", "e\u0301t ΟΔΟΣ İx 12a", "ÞORN " * 40]
+    expected = [words.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in words.encode(pa.array(texts))] == expected
+    assert {w for text in slow for w in text.split() if w.isalpha() and w.isascii()} == set()
+    assert not any("Größe" in text or "naïve" in text for text in slow)
+
+
 def test_memory_stays_bounded_without_spaces(monkeypatch):
     """Texts in a script without spaces are one long word each; they must not pile up."""
     folder = os.environ.get("TOKENIZER_DIR")
