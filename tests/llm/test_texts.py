@@ -129,6 +129,22 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     assert found == {0} and sum(compared) <= 4 * len(texts)
 
 
+def test_sketches_rule_out_pairs_without_reading_their_sets(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    for sizes in ((5, 7), (900, 1000), (1000, 1100), (3000, 3000)):
+        pool = np.unique(draw.integers(-(1 << 63), 1 << 63, 2 * max(sizes), np.int64))
+        x, y = (draw.choice(pool, n, replace=False) for n in sizes)
+        least = ngram_join.least_difference(ngram_join.set_sketch(x), ngram_join.set_sketch(y))
+        assert 0.5 * len(np.setxor1d(x, y)) <= least <= len(np.setxor1d(x, y))
+    verified, verify = [], ngram_join._verified
+    monkeypatch.setattr(ngram_join, "_verified", lambda pairs, *a: verified.append(pairs.count()) or verify(pairs, *a))
+    # Made-up long texts that share two thirds of their words: too few to link, but many rare n-grams.
+    texts = [" ".join(f"s{k // 2}x{k}" if k < 4000 else f"own{i}x{k}" for k in range(6000)) for i in range(6)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in ngram_join.group_similar(table).collect()} == set(range(6))
+    assert sum(verified) == 0
+
+
 def test_near_duplicates_with_repeated_and_missing_ids(spark):
     (a, near_a), (b, _), (c, _) = _near_copies(["a", "b", "c"])
     rows = [(1, a), (1, a), (1, b), (2, near_a), (3, ""), (3, ""), (None, c), (None, near_a)]
