@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumage.llm.jobs import WORD_TOKENIZER, tokenizer_file
-from plumage.llm.ngram_join import group_similar
+from plumage.llm.ngram_join import group_similar, may_be_among
 from plumage.llm.packing import pack_documents
 from plumage.llm.quality_votes import score_quality
 from plumage.llm.rule_ensemble import fit_rules
@@ -32,6 +32,13 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
     return stats.where(model.score() >= 0.5).select("row.*")
 
 
+def _without_copies(rows: DataFrame, key: str, groups: DataFrame) -> DataFrame:
+    """``rows`` but those that are not the first of their group; only rows that may go are shuffled."""
+    copies = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias(key)), "copies")
+    may_go = may_be_among(F.col(key).cast("long"), copies)
+    return rows.where(~may_go).unionByName(rows.where(may_go).join(copies, key, "left_anti"))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group that shares at least 80% of its 5-word n-grams.
 
@@ -39,15 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     ``doc_id``, or with one that other texts have too, are documents of their own.
     """
     if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
-        kept = group_similar(docs).where("doc_id = component_id").select("doc_id")
-        return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+        return _without_copies(docs, "doc_id", group_similar(docs)).select(*docs.columns)
     rows = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id IS NULL"))
     # Numbered in the order of their ids, so that the lowest id of a group stays here too.
     rows = written(rows.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).select(
         F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")), "numbered-documents")
-    kept = group_similar(rows.select(F.col("number").alias("doc_id"), "row.text")).where(
-        "doc_id = component_id").select(F.col("doc_id").alias("number"))
-    return rows.join(kept, "number", "left_semi").select("row.*")
+    return _without_copies(rows, "number", group_similar(rows.select(F.col("number").alias("doc_id"), "row.text"))).select(
+        "row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
